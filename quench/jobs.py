@@ -347,3 +347,91 @@ def monthly_active_customers_approx(spark: SparkSession, folder: str) -> DataFra
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return customers.basket_product_pairs(Sources(spark, folder).billing_detail)
+
+
+# Analytics ------------------------------------------------------------------------
+
+
+def drink_age_independence_test(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import analytics
+
+    return analytics.drink_age_independence_test(Mart(spark, folder).sales_ages)
+
+
+def employee_revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import analytics
+
+    return analytics.employee_revenue_regression(Mart(spark, folder).employee_revenue)
+
+
+def age_group_from_drink_mix(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import analytics
+
+    return analytics.age_group_from_drink_mix(Mart(spark, folder).sales_ages)
+
+
+# Jobs that write tables ---------------------------------------------------------------
+# Each writes under a fresh folder inside the shared checkpoint folder
+# (spark.checkpoint.dir) and returns what it wrote, read back.
+
+
+def sales_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import mart
+    from quench.session import new_work_folder
+
+    return mart.build_sales_mart(Sources(spark, folder), new_work_folder(spark, "sales-mart"))
+
+
+def sales_fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import mart
+    from quench.session import new_work_folder
+
+    path = new_work_folder(spark, "daily-sales-fact")
+    fact = Mart(spark, folder).daily_fact
+    mart.write_month_partitioned(fact, path)
+    return mart.write_month_partitioned(fact, path)
+
+
+def raw_extract_validation(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import mart
+    from quench.session import new_work_folder
+
+    return mart.validate_and_quarantine(Sources(spark, folder), new_work_folder(spark, "validation"))
+
+
+# Streaming -------------------------------------------------------------------------------
+# The given folder's table file is read as a stream source; state, progress and
+# output go to a fresh folder inside the shared checkpoint folder.
+
+
+def streaming_invoice_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.session import new_work_folder
+    from quench.streaming import invoices
+
+    work = new_work_folder(spark, "invoice-dedup")
+    invoices.dedup_invoice_headers(
+        spark, folder, f"{work}/headers", f"{work}/checkpoint", glob="billing.parquet"
+    )
+    return invoices.read_dedup_table(spark, f"{work}/headers")
+
+
+def streaming_hourly_branch_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.session import new_work_folder
+    from quench.streaming import invoices
+
+    work = new_work_folder(spark, "hourly-branch")
+    invoices.hourly_branch_invoices(spark, folder, f"{work}/hourly", f"{work}/checkpoint", glob="billing.parquet")
+    return invoices.read_hourly_table(spark, f"{work}/hourly")
+
+
+def invoice_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.session import new_work_folder
+    from quench.streaming import invoices
+
+    m = Mart(spark, folder)
+    work = new_work_folder(spark, "line-ingest")
+    invoices.ingest_invoice_lines(
+        spark, folder, m.src.billing, m.products, f"{work}/daily_region", f"{work}/checkpoint",
+        glob="billing_detail.parquet",
+    )
+    return invoices.read_daily_region_table(spark, f"{work}/daily_region")
