@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
-        T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
@@ -54,9 +53,8 @@ class BatchTable:
             .partitionBy("batch_id")
             .parquet(self.data_path)
         )
-        written = self.spark.read.parquet(self.data_path).where(F.col("batch_id") == batch_id).count()
         entry = self.spark.createDataFrame(
-            [(batch_id, written, dt.datetime.now().replace(microsecond=0))], LOG_SCHEMA
+            [(batch_id, dt.datetime.now().replace(microsecond=0))], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
