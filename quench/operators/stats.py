@@ -14,6 +14,7 @@ import sys
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 # Functions of this module run inside Python workers; shipping them by value
@@ -64,7 +65,7 @@ def chi_square_tail(statistic: float, degrees: int) -> float | None:
     return _upper_gamma_regularized(degrees / 2.0, statistic / 2.0)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi_square_p_value(statistic: pd.Series, degrees: pd.Series) -> pd.Series:
     return pd.Series(
         [chi_square_tail(s, int(d)) if pd.notna(s) and pd.notna(d) else None for s, d in zip(statistic, degrees)],
