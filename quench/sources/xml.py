@@ -12,7 +12,8 @@ from quench.functions.text import empty_to_null
 def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str) -> DataFrame:
     """Read records tagged ``row_tag`` with a declared schema (no inference pass).
 
-    Child elements and attributes become columns by name; an empty element
+    Child elements and attributes become columns by name, values keep their
+    surrounding spaces and tabs; an empty element
     reads as null, as does an absent one.  A row tag that matches no element
     yields zero rows.
     """
@@ -21,6 +22,7 @@ def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str)
         .schema(schema)
         .option("rowTag", row_tag)
         .option("attributePrefix", "")
+        .option("ignoreSurroundingSpaces", "false")
         .option("mode", "PERMISSIVE")
     )
     df = reader.load(path)

@@ -188,3 +188,24 @@ def read_daily_region_table(spark: SparkSession, table: str) -> DataFrame:
         F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         F.coalesce(F.col("liters_sold"), F.lit(0)).cast("double").alias("liters_sold"),
     )
+
+
+# Reference SQL of the final tables, over the whole input read as one batch.
+
+DEDUP_INVOICE_HEADERS_SQL = """
+SELECT DISTINCT BILLING_ID AS billing_id, REGION AS region, BRANCH_ID AS branch_id, DATE AS date,
+       CUSTOMER_ID AS customer_id, EMPLOYEE_ID AS employee_id
+FROM billing
+"""
+
+HOURLY_BRANCH_INVOICES_SQL = """
+SELECT BRANCH_ID AS branch_id, date_trunc('hour', DATE) AS window_start,
+       CAST(count(DISTINCT BILLING_ID) AS BIGINT) AS invoices, CAST(count(DISTINCT CUSTOMER_ID) AS BIGINT) AS customers
+FROM billing WHERE DATE IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_REGION_LINES_SQL = """
+SELECT CAST(date AS DATE) AS date, region, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(liters_sold), 0) AS DOUBLE) AS liters_sold
+FROM sales_enriched WHERE date IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2
+"""
