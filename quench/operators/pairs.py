@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quench.operators.joins import fact_join
+
 
 def frequent_pairs(df: DataFrame, group: str, item: str, min_groups: int) -> DataFrame:
     """Unordered pairs (item_a < item_b) found together in at least ``min_groups`` groups.
@@ -21,13 +23,20 @@ def frequent_pairs(df: DataFrame, group: str, item: str, min_groups: int) -> Dat
     Returns ``item_a, item_b, groups, support`` where support is ``groups`` over
     the number of groups with at least one non-null item.
     """
-    baskets = df.where(F.col(item).isNotNull() & F.col(group).isNotNull()).select(group, item).distinct()
+    # Partitioned once on the group: the distinct, the semi-join with the
+    # broadcast frequent items and the self-join all reuse this partitioning.
+    baskets = (
+        df.where(F.col(item).isNotNull() & F.col(group).isNotNull())
+        .select(group, item)
+        .repartition(group)
+        .distinct()
+    )
     counts = baskets.groupBy(item).agg(F.count(F.lit(1)).alias("_groups"))
     frequent = counts.where(F.col("_groups") >= min_groups).select(item)
-    kept = baskets.join(frequent, item, "left_semi")
+    kept = baskets.join(F.broadcast(frequent), item, "left_semi")
     left = kept.select(F.col(group), F.col(item).alias("item_a"))
     right = kept.select(F.col(group), F.col(item).alias("item_b"))
-    pairs = left.join(right, group).where(F.col("item_a") < F.col("item_b"))
+    pairs = fact_join(left, right, group).where(F.col("item_a") < F.col("item_b"))
     totals = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("groups"))
     all_groups = baskets.agg(F.countDistinct(group).alias("n")).scalar()
     return totals.where(F.col("groups") >= min_groups).withColumn(

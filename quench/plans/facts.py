@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.dates import completed_years, parse_day_first
+from quench.operators.joins import fact_join
 
 HISTORY_COLUMNS = [
     "billing_id",
@@ -57,7 +58,7 @@ def sales_history_extract(billing: DataFrame, billing_detail: DataFrame) -> Data
     header repeats its lines; a header with no line gives one row with null
     product and quantity; lines without a header are absent.
     """
-    joined = _headers(billing).join(_lines(billing_detail), "billing_id", "left")
+    joined = fact_join(_headers(billing), _lines(billing_detail), "billing_id", "left")
     return joined.select(*HISTORY_COLUMNS)
 
 
@@ -117,7 +118,7 @@ FROM sales_enriched
 
 def priced_lines(billing: DataFrame, billing_detail: DataFrame) -> DataFrame:
     """Every header with every line of its invoice number (inner join), lower-case names."""
-    return _headers(billing).join(_lines(billing_detail), "billing_id").select(*HISTORY_COLUMNS)
+    return fact_join(_headers(billing), _lines(billing_detail), "billing_id").select(*HISTORY_COLUMNS)
 
 
 def priced_sales_extract(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from quench.functions.dates import STAFF_AGE_DATE, completed_years, date_literal
 from quench.functions.dates import year_month
 from quench.operators.asof import price_ranges, with_price_in_effect
 from quench.operators.grouping import grouped_totals
+from quench.operators.joins import fact_join
 from quench.plans.facts import priced_lines
 
 ENERGY_DRINK = "Energy drink"
@@ -71,7 +72,7 @@ def energy_drink_monthly_revenue(
     """
     factor = catalog_rows(products, drink).join(price_totals(prices), "product_id")
     lines = _lines(billing_detail).join(factor, "product_id")
-    sold = lines.join(_headers(billing), "billing_id").withColumn("year_month", year_month(F.col("date")))
+    sold = fact_join(lines, _headers(billing), "billing_id").withColumn("year_month", year_month(F.col("date")))
     revenue = F.col("quantity") * F.col("price_sum") * F.col("catalog_rows")
     return grouped_totals(sold, ["year_month"], extra=[total_money(revenue).alias("quantity_X_price")])
 
@@ -89,7 +90,7 @@ def employee_gender_age_revenue(
 ) -> DataFrame:
     """Revenue per employee gender and age, every price row counted and no catalog join."""
     lines = _lines(billing_detail).join(price_totals(prices), "product_id")
-    sold = lines.join(_headers(billing), "billing_id")
+    sold = fact_join(lines, _headers(billing), "billing_id")
     staff = employees.select("employee_id", "gender", "age")
     joined = sold.join(staff, "employee_id")
     revenue = F.col("quantity") * F.col("price_sum")
@@ -136,7 +137,7 @@ def asof_lines(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame,
                lines: DataFrame | None = None) -> DataFrame:
     """Header-line pairs priced once, at the price in effect on the sale date."""
     base = _lines(billing_detail) if lines is None else lines
-    sold = base.join(_headers(billing), "billing_id")
+    sold = fact_join(base, _headers(billing), "billing_id")
     return with_price_in_effect(sold, price_ranges(prices))
 
 
@@ -182,7 +183,7 @@ FROM asof_lines WHERE region IS NOT NULL GROUP BY region, strftime(date, '%Y-%m'
 def price_fanout_reconciliation(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:
     """Per sale month, every-price revenue against as-of revenue and their ratio."""
     lines = _lines(billing_detail).join(price_totals(prices), "product_id")
-    sold = lines.join(_headers(billing), "billing_id").where(F.col("date").isNotNull())
+    sold = fact_join(lines, _headers(billing), "billing_id").where(F.col("date").isNotNull())
     priced = with_price_in_effect(sold, price_ranges(prices), how="left")
     monthly = priced.withColumn("year_month", year_month(F.col("date")))
     totals = grouped_totals(
@@ -225,7 +226,7 @@ def invoice_summaries(
         F.max("DATE").alias("date"), F.max("REGION").alias("region")
     )
     litres = products.groupBy("product_id").agg(F.max("litter").alias("litter"))
-    lines = _lines(billing_detail).join(headers, "billing_id")
+    lines = fact_join(_lines(billing_detail), headers, "billing_id")
     with_litter = lines.join(litres, "product_id", "left")
     priced = with_price_in_effect(with_litter, price_ranges(prices), how="left")
     return priced.groupBy("billing_id").agg(
@@ -317,7 +318,7 @@ def employee_revenue(
     employment date beside the revenue.
     """
     lines = _lines(billing_detail).join(price_totals(prices), "product_id")
-    sold = lines.join(_headers(billing), "billing_id")
+    sold = fact_join(lines, _headers(billing), "billing_id")
     per_employee = sold.groupBy("employee_id").agg(
         total_money(F.col("quantity") * F.col("price_sum")).alias("revenue")
     )
