@@ -435,3 +435,19 @@ def invoice_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
         glob="billing_detail.parquet",
     )
     return invoices.read_daily_region_table(spark, f"{work}/daily_region")
+
+
+# Further reports ---------------------------------------------------------------------------
+
+
+def drink_monthly_liters(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.drink_monthly_liters(Mart(spark, folder).enriched)
+
+
+def new_vs_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.new_vs_returning_customers(Sources(spark, folder).billing)
+
+
+def branch_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return revenue.branch_monthly_revenue(s.billing, s.billing_detail, s.prices)

@@ -167,3 +167,47 @@ SELECT a.PRODUCT_ID AS product_a, b.PRODUCT_ID AS product_b, CAST(count(*) AS BI
 FROM baskets a JOIN baskets b ON a.BILLING_ID = b.BILLING_ID AND a.PRODUCT_ID < b.PRODUCT_ID, n
 GROUP BY a.PRODUCT_ID, b.PRODUCT_ID HAVING count(*) >= 20
 """
+
+
+def new_vs_returning_customers(billing: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """Per sale month: buying customers, those buying for the first time, and returning ones.
+
+    Sales dated outside the calendar (such as placeholders) and sales without a
+    customer are left out; a customer counts once per month.
+    """
+    day = F.col("DATE").cast("date")
+    in_range = (
+        F.col("CUSTOMER_ID").isNotNull() & F.col("DATE").isNotNull()
+        & (day >= date_literal(start)) & (day <= date_literal(end))
+    )
+    active = (
+        billing.where(in_range)
+        .select(F.col("CUSTOMER_ID").alias("customer_id"), F.trunc(day, "month").alias("month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    joined = active.join(first, "customer_id")
+    is_new = (F.col("month") == F.col("first_month")).cast("bigint")
+    summary = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(is_new).alias("new_customers")
+    )
+    return summary.select(
+        year_month(F.col("month")).alias("year_month"),
+        "customers",
+        F.col("new_customers").cast("bigint"),
+        (F.col("customers") - F.col("new_customers")).cast("bigint").alias("returning_customers"),
+    )
+
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = """
+WITH active AS (
+  SELECT DISTINCT CUSTOMER_ID AS customer_id, CAST(date_trunc('month', DATE) AS DATE) AS month FROM billing
+  WHERE CUSTOMER_ID IS NOT NULL AND DATE IS NOT NULL
+    AND CAST(DATE AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2009-12-31'),
+first AS (SELECT customer_id, min(month) AS first_month FROM active GROUP BY customer_id)
+SELECT strftime(a.month, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(CASE WHEN a.month = f.first_month THEN 1 ELSE 0 END) AS BIGINT) AS new_customers,
+       CAST(sum(CASE WHEN a.month = f.first_month THEN 0 ELSE 1 END) AS BIGINT) AS returning_customers
+FROM active a JOIN first f ON a.customer_id = f.customer_id
+GROUP BY a.month
+"""

@@ -407,3 +407,17 @@ SELECT age_band, detail, liters_sold,
 FROM (SELECT {AGE_BAND_SQL} AS age_band, detail, CAST(coalesce(sum(liters_sold), 0) AS DOUBLE) AS liters_sold
       FROM sales_customer_age WHERE detail IS NOT NULL GROUP BY 1, 2) t
 """
+
+
+def drink_monthly_liters(enriched: DataFrame) -> DataFrame:
+    """Units and liters per drink type (exact text) and sale month: each drink's seasonality."""
+    monthly = enriched.withColumn("year_month", year_month(F.col("date")))
+    return grouped_totals(monthly, ["detail", "year_month"], units=["quantity"], liters=["liters_sold"])
+
+
+DRINK_MONTHLY_LITERS_SQL = """
+SELECT detail, strftime(date, '%Y-%m') AS year_month, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(liters_sold), 0) AS DOUBLE) AS liters_sold
+FROM sales_enriched WHERE detail IS NOT NULL AND date IS NOT NULL
+GROUP BY detail, strftime(date, '%Y-%m')
+"""

@@ -50,6 +50,7 @@ def _headers(billing: DataFrame) -> DataFrame:
     return billing.select(
         F.col("BILLING_ID").alias("billing_id"),
         F.col("REGION").alias("region"),
+        F.col("BRANCH_ID").alias("branch_id"),
         F.col("DATE").alias("date"),
         F.col("EMPLOYEE_ID").alias("employee_id"),
     )
@@ -442,3 +443,27 @@ FROM (SELECT CAST(substr(year_month, 1, 4) AS INTEGER) AS year, year_month, quan
       FROM energy_drink_monthly_revenue) t
 GROUP BY year
 """
+
+
+def branch_monthly_revenue(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:
+    """Revenue, units and priced lines per branch and sale month, at the price in effect."""
+    priced = asof_lines(billing, billing_detail, prices)
+    monthly = priced.withColumn("year_month", year_month(F.col("date")))
+    return grouped_totals(
+        monthly,
+        ["branch_id", "year_month"],
+        units=["quantity"],
+        extra=[
+            total_money(F.col("quantity") * F.col("price")).alias("revenue"),
+            F.count(F.lit(1)).alias("lines"),
+        ],
+    )
+
+
+BRANCH_MONTHLY_REVENUE_SQL = """
+SELECT b.BRANCH_ID AS branch_id, strftime(a.date, '%Y-%m') AS year_month,
+       CAST(coalesce(sum(a.quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(a.quantity * a.price), 0) AS DECIMAL(38,2)) AS revenue, CAST(count(*) AS BIGINT) AS lines
+FROM asof_lines a JOIN (SELECT DISTINCT BILLING_ID, BRANCH_ID FROM billing) b ON b.BILLING_ID = a.billing_id
+WHERE a.date IS NOT NULL GROUP BY b.BRANCH_ID, strftime(a.date, '%Y-%m')
+"""
