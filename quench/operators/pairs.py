@@ -24,7 +24,7 @@ def frequent_pairs(df: DataFrame, group: str, item: str, min_groups: int) -> Dat
     the number of groups with at least one non-null item.
     """
     # Partitioned once on the group: the distinct, the semi-join with the
-    # broadcast frequent items and the self-join all reuse this partitioning.
+    # frequent items and the self-join all reuse this partitioning.
     baskets = (
         df.where(F.col(item).isNotNull() & F.col(group).isNotNull())
         .select(group, item)
@@ -33,7 +33,7 @@ def frequent_pairs(df: DataFrame, group: str, item: str, min_groups: int) -> Dat
     )
     counts = baskets.groupBy(item).agg(F.count(F.lit(1)).alias("_groups"))
     frequent = counts.where(F.col("_groups") >= min_groups).select(item)
-    kept = baskets.join(F.broadcast(frequent), item, "left_semi")
+    kept = baskets.join(frequent, item, "left_semi")
     left = kept.select(F.col(group), F.col(item).alias("item_a"))
     right = kept.select(F.col(group), F.col(item).alias("item_b"))
     pairs = fact_join(left, right, group).where(F.col("item_a") < F.col("item_b"))
