@@ -31,6 +31,7 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/data"
         self.log_path = f"{self.path}/commits"
+        self._committed: set[str] | None = None
 
     def _log(self) -> DataFrame:
         try:
@@ -39,11 +40,17 @@ class BatchTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def committed(self) -> set[str]:
-        """Ids of committed batches (one small row per batch)."""
-        return {r.batch_id for r in self._log().select("batch_id").distinct().collect()}
+        """Ids of committed batches (one small row per batch), read from the log once."""
+        if self._committed is None:
+            self._committed = {r.batch_id for r in self._log().select("batch_id").distinct().collect()}
+        return set(self._committed)
 
     def apply(self, batch_id: str, rows: DataFrame) -> bool:
-        """Write one batch unless it is already committed; True when it was written."""
+        """Write one batch unless it is already committed; True when it was written.
+
+        One loader is meant to run at a time; a restarted loader reads the log
+        afresh.
+        """
         if batch_id in self.committed():
             return False
         tagged = rows.withColumn("batch_id", F.lit(batch_id))
@@ -57,6 +64,7 @@ class BatchTable:
             [(batch_id, dt.datetime.now().replace(microsecond=0))], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._committed.add(batch_id)
         return True
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
