@@ -9,7 +9,7 @@ queries return; the Spark plans compute the same rows by other means.
 
 from __future__ import annotations
 
-from quench.plans import customers, dimensions, facts, reports, revenue
+from quench.plans import dimensions, facts, reports, revenue
 from quench.plans.sqltext import compose
 
 BUILDING_BLOCKS: list[tuple[str, str]] = [
@@ -38,5 +38,3 @@ def statement(final_sql: str) -> str:
     """A complete statement: the building blocks, then ``final_sql`` as a subquery."""
     return compose(BUILDING_BLOCKS, f"SELECT * FROM (\n{final_sql}\n) AS result")
 
-
-__all__ = ["BUILDING_BLOCKS", "statement", "customers"]

@@ -7,12 +7,12 @@ small result.  Null grouping keys are dropped and empty sums give 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quench.functions.aggregates import total_liters, total_units
+from quench.functions.aggregates import total_liters
 from quench.functions.dates import year_month
-from quench.operators.grouping import drop_null_keys, grouped_totals
+from quench.operators.grouping import grouped_totals
 from quench.plans.dimensions import calendar_dimension
 
 ENERGY_DRINK = "Energy drink"
@@ -370,7 +370,7 @@ AGE_BANDS = [
 UNKNOWN_BAND = "unknown"
 
 
-def age_band(age: F.Column, known: F.Column) -> F.Column:
+def age_band(age: Column, known: Column) -> Column:
     """Age band label; 'unknown' where ``known`` is false."""
     expr = F.when(~known, F.lit(UNKNOWN_BAND))
     for low, high, label in AGE_BANDS:

@@ -20,7 +20,6 @@ from quench.functions.dates import year_month
 from quench.operators.asof import price_ranges, with_price_in_effect
 from quench.operators.grouping import grouped_totals
 from quench.operators.joins import fact_join
-from quench.plans.facts import priced_lines
 
 ENERGY_DRINK = "Energy drink"
 

@@ -67,3 +67,8 @@ def test_drink_filter_applied_before_the_shuffle(spark, folder):
 def test_revenue_never_materialises_the_price_fanout(spark, folder):
     text = plan_text(jobs.employee_gender_age_revenue(spark, folder))
     assert "sum(PRICE" in text
+
+
+def test_top_k_limits_each_region_before_the_shuffle(spark, folder):
+    text = plan_text(jobs.top_products_by_region(spark, folder))
+    assert "WindowGroupLimit" in text and "Partial" in text
