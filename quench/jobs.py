@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quench.plans import customers, dimensions, facts, quality, reports, revenue
+from quench.session import table_stream_source
 from quench.sources.tables import Sources
 
 
@@ -400,7 +401,7 @@ def raw_extract_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streaming -------------------------------------------------------------------------------
-# The given folder's table file is read as a stream source; state, progress and
+# The given folder's table is read as a stream source; state, progress and
 # output go to a fresh folder inside the shared checkpoint folder.
 
 
@@ -409,9 +410,8 @@ def streaming_invoice_dedup(spark: SparkSession, folder: str) -> DataFrame:
     from quench.streaming import invoices
 
     work = new_work_folder(spark, "invoice-dedup")
-    invoices.dedup_invoice_headers(
-        spark, folder, f"{work}/headers", f"{work}/checkpoint", glob="billing.parquet"
-    )
+    source, glob = table_stream_source(spark, folder, "billing")
+    invoices.dedup_invoice_headers(spark, source, f"{work}/headers", f"{work}/checkpoint", glob=glob)
     return invoices.read_dedup_table(spark, f"{work}/headers")
 
 
@@ -420,7 +420,8 @@ def streaming_hourly_branch_invoices(spark: SparkSession, folder: str) -> DataFr
     from quench.streaming import invoices
 
     work = new_work_folder(spark, "hourly-branch")
-    invoices.hourly_branch_invoices(spark, folder, f"{work}/hourly", f"{work}/checkpoint", glob="billing.parquet")
+    source, glob = table_stream_source(spark, folder, "billing")
+    invoices.hourly_branch_invoices(spark, source, f"{work}/hourly", f"{work}/checkpoint", glob=glob)
     return invoices.read_hourly_table(spark, f"{work}/hourly")
 
 
@@ -430,9 +431,9 @@ def invoice_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     m = Mart(spark, folder)
     work = new_work_folder(spark, "line-ingest")
+    source, glob = table_stream_source(spark, folder, "billing_detail")
     invoices.ingest_invoice_lines(
-        spark, folder, m.src.billing, m.products, f"{work}/daily_region", f"{work}/checkpoint",
-        glob="billing_detail.parquet",
+        spark, source, m.src.billing, m.products, f"{work}/daily_region", f"{work}/checkpoint", glob=glob
     )
     return invoices.read_daily_region_table(spark, f"{work}/daily_region")
 

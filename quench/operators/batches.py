@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quench.session import path_exists
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
@@ -34,10 +36,9 @@ class BatchTable:
         self._committed: set[str] | None = None
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no commit yet: the folder does not exist
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def committed(self) -> set[str]:
         """Ids of committed batches (one small row per batch), read from the log once."""

@@ -52,8 +52,20 @@ def _text(node: ElementTree.Element | None) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{MAIN_NS}}}t"))
 
 
+def decode_with_pandas(content: bytes) -> list[list[str | None]]:
+    """First sheet through ``pandas.read_excel`` (needs an installed engine such as xlrd)."""
+    sheet = pd.read_excel(io.BytesIO(content), sheet_name=0, header=None, dtype=str)
+    return [[None if pd.isna(v) or v == "" else str(v) for v in row] for row in sheet.itertuples(index=False)]
+
+
 def decode_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the workbook's first sheet as text cells; an empty cell is None."""
+    """Rows of the workbook's first sheet as text cells; an empty cell is None.
+
+    Office Open XML workbooks (zip files) are read with the standard library;
+    anything else is handed to :func:`decode_with_pandas`.
+    """
+    if not content.startswith(b"PK"):
+        return decode_with_pandas(content)
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
         first = workbook.find(f"{{{MAIN_NS}}}sheets/{{{MAIN_NS}}}sheet")
