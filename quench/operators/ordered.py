@@ -26,7 +26,8 @@ def order_blocks(df: DataFrame, key: str, blocks: int = DEFAULT_BLOCKS, relative
     """
     probabilities = [i / blocks for i in range(1, blocks)]
     bounds = df.approxQuantile(key, probabilities, relative_error) if blocks > 1 else []
-    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    inner = sorted({float(b) for b in bounds}) or [0.0]
+    splits = [float("-inf")] + inner + [float("inf")]
     keyed = df.withColumn("_key_value", F.col(key).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket", handleInvalid="keep")
     return bucketizer.transform(keyed).withColumn("_block", F.col("_bucket").cast("int")).drop(

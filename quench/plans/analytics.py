@@ -87,6 +87,10 @@ def age_group_from_drink_mix(sales_ages: DataFrame, test_fraction: float = 0.2,
     features = customer_drink_mix(sales_ages)
     inputs = [c for c in features.columns if c.startswith("share_")] + ["log_liters", "log_invoices"]
     train, test = features.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    if train.select("age_band").distinct().limit(2).count() < 2:
+        # Fewer than two bands to learn from: nothing to fit, no predictions.
+        empty = features.select("customer_id", "customer_type", "age_band").limit(0)
+        return empty.withColumn("predicted_band", F.col("age_band")).withColumn("split", F.lit("test"))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="age_band", outputCol="label", handleInvalid="keep"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from quench import schemas
@@ -78,6 +79,14 @@ def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
 
 HOURLY_KEYS = ["branch_id", "window_start"]
 HOURLY_COLUMNS = ["branch_id", "window_start", "invoices", "customers"]
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("branch_id", T.IntegerType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("invoices", T.LongType()),
+        T.StructField("customers", T.LongType()),
+    ]
+)
 
 
 def hourly_branch_invoices(
@@ -123,7 +132,7 @@ def hourly_branch_invoices(
 
 
 def read_hourly_table(spark: SparkSession, table: str) -> DataFrame:
-    rows = latest_rows(spark, table, HOURLY_KEYS, HOURLY_COLUMNS)
+    rows = latest_rows(spark, table, HOURLY_KEYS, HOURLY_COLUMNS, HOURLY_SCHEMA)
     return rows.select(
         F.col("branch_id").cast("int"),
         F.col("window_start").cast("timestamp_ntz"),
@@ -134,6 +143,14 @@ def read_hourly_table(spark: SparkSession, table: str) -> DataFrame:
 
 DAILY_REGION_KEYS = ["date", "region"]
 DAILY_REGION_COLUMNS = ["date", "region", "quantity", "liters_sold"]
+DAILY_REGION_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("liters_sold", T.DecimalType(38, 6)),
+    ]
+)
 
 
 def ingest_invoice_lines(
@@ -181,7 +198,7 @@ def ingest_invoice_lines(
 
 
 def read_daily_region_table(spark: SparkSession, table: str) -> DataFrame:
-    rows = latest_rows(spark, table, DAILY_REGION_KEYS, DAILY_REGION_COLUMNS)
+    rows = latest_rows(spark, table, DAILY_REGION_KEYS, DAILY_REGION_COLUMNS, DAILY_REGION_SCHEMA)
     return rows.select(
         "date",
         "region",

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quench.session import path_exists
 
 BATCH_COLUMN = "_batch"
 
@@ -32,8 +35,16 @@ def changelog_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The newest row of every key in a changelog table."""
-    log = spark.read.parquet(path)
+def latest_rows(
+    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """The newest row of every key in a changelog table of rows shaped like ``schema``.
+
+    A stream that has produced no batch yet has an empty table.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*columns)
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    log = spark.read.schema(with_batch).parquet(path)
     newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return log.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).select(*columns)

@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame
 
 from quench import jobs
 
-LAZY_QUERIES = [
+WRITING_OR_TRAINING = {
+    "sales_mart_build", "sales_fact_partitioned_write", "raw_extract_validation",
+    "streaming_invoice_dedup", "streaming_hourly_branch_invoices", "invoice_stream_ingest",
+    "age_group_from_drink_mix",
+}
+
+LAZY_QUERIES = sorted(
     name
-    for name in dir(jobs)
-    if not name.startswith("_")
-    and callable(getattr(jobs, name))
-    and name
-    not in {
-        "Mart", "Sources", "cached_property", "DataFrame", "SparkSession",
-        "sales_mart_build", "sales_fact_partitioned_write", "raw_extract_validation",
-        "streaming_invoice_dedup", "streaming_hourly_branch_invoices", "invoice_stream_ingest",
-        "age_group_from_drink_mix",
-    }
-]
+    for name, fn in vars(jobs).items()
+    if callable(fn)
+    and getattr(fn, "__module__", None) == jobs.__name__
+    and not isinstance(fn, type)
+    and name not in WRITING_OR_TRAINING
+)
 
 PYTHON_ALLOWED = {"drink_age_independence_test"}
 
