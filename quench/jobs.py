@@ -256,6 +256,11 @@ def employee_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.employee_monthly_revenue(s.billing, s.billing_detail, s.prices, s.employees)
 
 
+def employee_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return revenue.employee_category_revenue(s.billing, s.billing_detail, s.prices, s.employees)
+
+
 def employee_revenue_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.employee_revenue_by_gender(Mart(spark, folder).employee_revenue)
 

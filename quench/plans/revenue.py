@@ -309,6 +309,51 @@ WHERE a.date IS NOT NULL GROUP BY a.employee_id, strftime(a.date, '%Y-%m')
 """
 
 
+def employee_category_revenue(
+    billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, employees: DataFrame
+) -> DataFrame:
+    """Revenue and units per staff category and education level at the price in effect.
+
+    Lines are first summed per selling employee, so only one row per employee
+    meets the staff list; an employee listed more than once takes the greatest
+    (category, education level) pair.  Staff without a category or an
+    education level, and lines sold by unlisted staff, are left out.
+    """
+    per_employee = asof_lines(billing, billing_detail, prices).groupBy("employee_id").agg(
+        F.sum("quantity").alias("_quantity"),
+        F.sum(F.col("quantity") * F.col("price")).alias("_revenue"),
+    )
+    listed = employees.where(
+        F.col("EMPLOYEE_ID").isNotNull() & F.col("CATEGORY").isNotNull() & F.col("EDUCATION_LEVEL").isNotNull()
+    )
+    staff = listed.groupBy(F.col("EMPLOYEE_ID").alias("employee_id")).agg(
+        F.max(F.struct(F.col("CATEGORY").alias("category"), F.col("EDUCATION_LEVEL").alias("education_level"))).alias(
+            "_role"
+        )
+    )
+    joined = per_employee.join(staff, "employee_id")
+    return joined.groupBy(
+        F.col("_role.category").alias("category"), F.col("_role.education_level").alias("education_level")
+    ).agg(
+        F.count(F.lit(1)).alias("employees"),
+        total_units(F.col("_quantity")).alias("quantity"),
+        total_money(F.col("_revenue")).alias("revenue"),
+    )
+
+
+EMPLOYEE_CATEGORY_REVENUE_SQL = """
+SELECT s.category, s.education_level, CAST(count(DISTINCT a.employee_id) AS BIGINT) AS employees,
+       CAST(coalesce(sum(a.quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(a.quantity * a.price), 0) AS DECIMAL(38,2)) AS revenue
+FROM asof_lines a
+JOIN (SELECT EMPLOYEE_ID AS employee_id, max({'category': CATEGORY, 'education_level': EDUCATION_LEVEL}).category AS category,
+             max({'category': CATEGORY, 'education_level': EDUCATION_LEVEL}).education_level AS education_level
+      FROM employees WHERE EMPLOYEE_ID IS NOT NULL AND CATEGORY IS NOT NULL AND EDUCATION_LEVEL IS NOT NULL
+      GROUP BY EMPLOYEE_ID) s ON s.employee_id = a.employee_id
+GROUP BY s.category, s.education_level
+"""
+
+
 def employee_revenue(
     billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, employees: DataFrame
 ) -> DataFrame:

@@ -110,3 +110,29 @@ def test_basket_pairs_threshold(spark):
     got = rows(customers.basket_product_pairs(lines, min_invoices=20))
     # Invoices 0-24, 100 and 101 hold a product; 102 holds only a null one.
     assert got == [(1, 2, 25, 25 / 27)]
+
+
+def test_employee_category_revenue_rules(spark):
+    # Made-up staff: 100 is listed twice, 300 has no education level, 400 is unlisted.
+    employees = spark.createDataFrame(
+        [(100, "Ann", "Cashier", "2000-01-01", "1970-01-01", "Secondary", "F"),
+         (100, "Ann", "Seller", "2000-01-01", "1970-01-01", "University", "F"),
+         (200, "Ben", "Seller", "2000-01-01", "1980-01-01", "University", "M"),
+         (300, "Cid", "Seller", "2000-01-01", "1980-01-01", None, "M")],
+        EMPLOYEES,
+    )
+    billing = spark.createDataFrame(
+        [(1, "North", 1, ts("2009-03-01 10:00:00"), 10, 100), (2, "North", 1, ts("2009-03-02 10:00:00"), 10, 200),
+         (3, "North", 1, ts("2009-03-03 10:00:00"), 10, 300), (4, "North", 1, ts("2009-03-04 10:00:00"), 10, 400),
+         (5, "North", 1, ts("2007-01-01 10:00:00"), 10, 200)],
+        BILLING,
+    )
+    lines = spark.createDataFrame(
+        [(1, 1, 2), (1, 1, None), (2, 1, 3), (3, 1, 5), (4, 1, 7), (5, 1, 11)], BILLING_DETAIL
+    )
+    prices = spark.createDataFrame(
+        [(1, dt.date(2008, 1, 1), Decimal("1.00")), (1, dt.date(2009, 3, 2), Decimal("2.00"))], PRICES
+    )
+    got = rows(revenue.employee_category_revenue(billing, lines, prices, employees))
+    # 100 takes its greatest role (Seller, University); the 2007 sale has no price in effect.
+    assert got == [("Seller", "University", 2, 5, Decimal("8.00"))]
