@@ -201,6 +201,10 @@ def drink_share_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     return reports.drink_share_by_age_band(Mart(spark, folder).sales_ages)
 
 
+def drink_age_band_month_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.drink_age_band_month_share(Mart(spark, folder).sales_ages)
+
+
 # Revenue reports -----------------------------------------------------------------
 
 

@@ -409,6 +409,29 @@ FROM (SELECT {AGE_BAND_SQL} AS age_band, detail, CAST(coalesce(sum(liters_sold),
 """
 
 
+def drink_age_band_month_share(sales_ages: DataFrame) -> DataFrame:
+    """Share of each drink type in the liters bought by each customer age band, per sale month.
+
+    Shows whether the drinks an age band prefers shift over time.  The share
+    window runs over the already summed rows of one band and month.
+    """
+    dated = with_age_band(sales_ages).withColumn("year_month", year_month(F.col("date")))
+    totals = grouped_totals(dated, ["age_band", "year_month", "detail"], liters=["liters_sold"])
+    band_total = F.sum("liters_sold").over(Window.partitionBy("age_band", "year_month"))
+    share = F.when(band_total != 0, F.col("liters_sold") / band_total)
+    return totals.withColumn("share", share.cast("double"))
+
+
+DRINK_AGE_BAND_MONTH_SHARE_SQL = f"""
+SELECT age_band, year_month, detail, liters_sold,
+       CASE WHEN sum(liters_sold) OVER (PARTITION BY age_band, year_month) <> 0
+            THEN liters_sold / sum(liters_sold) OVER (PARTITION BY age_band, year_month) END AS share
+FROM (SELECT {AGE_BAND_SQL} AS age_band, strftime(date, '%Y-%m') AS year_month, detail,
+             CAST(coalesce(sum(liters_sold), 0) AS DOUBLE) AS liters_sold
+      FROM sales_customer_age WHERE detail IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2, 3) t
+"""
+
+
 def drink_monthly_liters(enriched: DataFrame) -> DataFrame:
     """Units and liters per drink type (exact text) and sale month: each drink's seasonality."""
     monthly = enriched.withColumn("year_month", year_month(F.col("date")))
