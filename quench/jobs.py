@@ -461,3 +461,8 @@ def new_vs_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
 def branch_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = Sources(spark, folder)
     return revenue.branch_monthly_revenue(s.billing, s.billing_detail, s.prices)
+
+
+def branch_staff_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return revenue.branch_staff_productivity(s.billing, s.billing_detail, s.prices)

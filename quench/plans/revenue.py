@@ -511,3 +511,40 @@ SELECT b.BRANCH_ID AS branch_id, strftime(a.date, '%Y-%m') AS year_month,
 FROM asof_lines a JOIN (SELECT DISTINCT BILLING_ID, BRANCH_ID FROM billing) b ON b.BILLING_ID = a.billing_id
 WHERE a.date IS NOT NULL GROUP BY b.BRANCH_ID, strftime(a.date, '%Y-%m')
 """
+
+
+def branch_staff_productivity(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per branch and sale month: revenue at the price in effect, selling staff and revenue per seller.
+
+    ``employees`` counts the distinct known employees on the branch's priced
+    lines that month; ``revenue`` counts every priced line, with or without a
+    known seller.  Lines are summed per branch, month and employee first, so
+    the distinct count is two partial aggregations rather than a set per group.
+    """
+    priced = asof_lines(billing, billing_detail, prices).withColumn("year_month", year_month(F.col("date")))
+    keyed = priced.where(F.col("branch_id").isNotNull() & F.col("year_month").isNotNull())
+    per_seller = keyed.groupBy("branch_id", "year_month", "employee_id").agg(
+        F.sum(F.col("quantity") * F.col("price")).alias("_revenue")
+    )
+    totals = per_seller.groupBy("branch_id", "year_month").agg(
+        F.count("employee_id").alias("employees"),
+        total_money(F.col("_revenue")).alias("revenue"),
+    )
+    per_employee = F.when(
+        F.col("employees") > 0, F.col("revenue").cast("double") / F.col("employees").cast("double")
+    )
+    return totals.withColumn("revenue_per_employee", per_employee)
+
+
+BRANCH_STAFF_PRODUCTIVITY_SQL = """
+SELECT branch_id, year_month, employees, revenue,
+       CASE WHEN employees > 0 THEN CAST(revenue AS DOUBLE) / employees END AS revenue_per_employee
+FROM (SELECT a.branch_id, strftime(a.date, '%Y-%m') AS year_month,
+             CAST(count(DISTINCT a.employee_id) AS BIGINT) AS employees,
+             CAST(coalesce(sum(a.quantity * a.price), 0) AS DECIMAL(38,2)) AS revenue
+      FROM (SELECT l.*, b.BRANCH_ID AS branch_id FROM asof_lines l
+            JOIN (SELECT DISTINCT BILLING_ID, BRANCH_ID FROM billing) b ON b.BILLING_ID = l.billing_id) a
+      WHERE a.branch_id IS NOT NULL AND a.date IS NOT NULL
+      GROUP BY a.branch_id, strftime(a.date, '%Y-%m')) t
+"""
+
