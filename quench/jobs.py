@@ -458,6 +458,10 @@ def new_vs_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.new_vs_returning_customers(Sources(spark, folder).billing)
 
 
+def lapsed_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.lapsed_customers_by_month(Sources(spark, folder).billing)
+
+
 def branch_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = Sources(spark, folder)
     return revenue.branch_monthly_revenue(s.billing, s.billing_detail, s.prices)

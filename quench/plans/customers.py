@@ -211,3 +211,44 @@ SELECT strftime(a.month, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS cus
 FROM active a JOIN first f ON a.customer_id = f.customer_id
 GROUP BY a.month
 """
+
+
+def lapsed_customers_by_month(
+    billing: DataFrame, days: int = 90, start=CALENDAR_START, end=CALENDAR_END
+) -> DataFrame:
+    """Customers by the month of their last purchase, and how many of them have lapsed.
+
+    A customer has lapsed when the last purchase lies more than ``days`` days
+    before the last sale date in the data.  Sales dated outside the calendar
+    (such as placeholders) and sales without a customer are left out.  The last
+    purchase is a partial maximum per customer and the last sale date a scalar
+    over those maxima, so no group is gathered whole.
+    """
+    day = F.col("DATE").cast("date")
+    in_range = (
+        F.col("CUSTOMER_ID").isNotNull() & F.col("DATE").isNotNull()
+        & (day >= date_literal(start)) & (day <= date_literal(end))
+    )
+    last = billing.where(in_range).groupBy(F.col("CUSTOMER_ID").alias("customer_id")).agg(
+        F.max(day).alias("last_day")
+    )
+    end_day = last.agg(F.max("last_day")).scalar()
+    lapsed = (F.datediff(end_day, F.col("last_day")) > days).cast("bigint")
+    summary = last.groupBy(year_month(F.col("last_day")).alias("year_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(lapsed).alias("lapsed_customers")
+    )
+    return summary.select("year_month", "customers", F.col("lapsed_customers").cast("bigint"))
+
+
+LAPSED_CUSTOMERS_BY_MONTH_SQL = """
+WITH last AS (
+  SELECT CUSTOMER_ID AS customer_id, max(CAST(DATE AS DATE)) AS last_day FROM billing
+  WHERE CUSTOMER_ID IS NOT NULL AND DATE IS NOT NULL
+    AND CAST(DATE AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2009-12-31'
+  GROUP BY CUSTOMER_ID),
+e AS (SELECT max(last_day) AS end_day FROM last)
+SELECT strftime(last_day, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(CASE WHEN date_diff('day', last_day, e.end_day) > 90 THEN 1 ELSE 0 END) AS BIGINT)
+         AS lapsed_customers
+FROM last, e GROUP BY strftime(last_day, '%Y-%m')
+"""

@@ -136,3 +136,16 @@ def test_employee_category_revenue_rules(spark):
     got = rows(revenue.employee_category_revenue(billing, lines, prices, employees))
     # 100 takes its greatest role (Seller, University); the 2007 sale has no price in effect.
     assert got == [("Seller", "University", 2, 5, Decimal("8.00"))]
+
+
+def test_lapsed_customers_boundary(spark):
+    # Made-up headers: the last in-calendar sale is 2009-12-31; customer 1 last bought
+    # exactly 90 days before it, customer 2 91 days before, and a 2099 placeholder is ignored.
+    billing = spark.createDataFrame(
+        [(1, "North", 1, ts("2009-10-02 10:00:00"), 1, 100), (2, "North", 1, ts("2009-10-01 10:00:00"), 2, 100),
+         (3, "North", 1, ts("2009-12-31 10:00:00"), 3, 100), (4, "North", 1, ts("2099-01-01 00:00:00"), 2, 100),
+         (5, "North", 1, ts("2009-05-01 10:00:00"), 1, 100), (6, "North", 1, ts("2009-06-01 10:00:00"), None, 100)],
+        BILLING,
+    )
+    got = rows(customers.lapsed_customers_by_month(billing))
+    assert got == [("2009-10", 2, 1), ("2009-12", 1, 0)]
