@@ -225,6 +225,11 @@ def price_validity_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.price_validity_ranges(Sources(spark, folder).prices)
 
 
+def price_change_units_impact(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return revenue.price_change_units_impact(s.billing, s.billing_detail, s.prices)
+
+
 def asof_price_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     m = Mart(spark, folder)
     s = m.src

@@ -119,6 +119,59 @@ FROM (SELECT DISTINCT PRODUCT_ID AS product_id, DATE AS valid_from, PRICE AS pri
 WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)
 """
 
+
+def price_change_units_impact(
+    billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, days: int = 30
+) -> DataFrame:
+    """Units of a product sold in the ``days`` days before and after each change of its price.
+
+    A change is a dated price that differs from the product's previous one.
+    ``units_before`` counts sales dated in the ``days`` days before the change
+    date and ``units_after`` those from the change date on, over ``days`` days.
+    Each change is expanded into its own ``2 * days`` calendar days and joined
+    to the daily units of its product on (product, day), so a product's sales
+    days never meet all of its changes.
+    """
+    dated = prices.where(F.col("PRODUCT_ID").isNotNull() & F.col("DATE").isNotNull())
+    changes = price_ranges(dated).where(
+        F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price"))
+    ).select("product_id", F.col("valid_from").alias("change_date"), "previous_price", "price")
+    window_days = changes.select(
+        "*", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("_offset")
+    ).select(
+        "*", F.date_add(F.col("change_date"), F.col("_offset")).alias("day")
+    )
+    sold = fact_join(_lines(billing_detail), _headers(billing), "billing_id")
+    daily = sold.where(F.col("product_id").isNotNull() & F.col("date").isNotNull()).groupBy(
+        "product_id", F.col("date").cast("date").alias("day")
+    ).agg(F.sum("quantity").alias("_units"))
+    joined = window_days.join(daily, ["product_id", "day"], "left")
+    before = F.col("_offset") < 0
+    return joined.groupBy("product_id", "change_date", "previous_price", "price").agg(
+        total_units(F.when(before, F.col("_units"))).alias("units_before"),
+        total_units(F.when(~before, F.col("_units"))).alias("units_after"),
+    )
+
+
+PRICE_CHANGE_UNITS_IMPACT_SQL = """
+WITH ordered AS (
+  SELECT product_id, valid_from, price, lag(price) OVER (PARTITION BY product_id ORDER BY valid_from) AS previous_price
+  FROM (SELECT DISTINCT PRODUCT_ID AS product_id, DATE AS valid_from, PRICE AS price FROM prices
+        WHERE PRODUCT_ID IS NOT NULL AND DATE IS NOT NULL) p),
+changes AS (SELECT product_id, valid_from AS change_date, previous_price, price FROM ordered
+            WHERE previous_price IS NOT NULL AND price <> previous_price),
+daily AS (SELECT bd.PRODUCT_ID AS product_id, CAST(b.DATE AS DATE) AS day, sum(bd.QUANTITY) AS units
+          FROM billing b JOIN billing_detail bd ON b.BILLING_ID = bd.BILLING_ID
+          WHERE b.DATE IS NOT NULL AND bd.PRODUCT_ID IS NOT NULL GROUP BY 1, 2)
+SELECT c.product_id, c.change_date, c.previous_price, c.price,
+       CAST(coalesce(sum(CASE WHEN d.day < c.change_date THEN d.units END), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(CASE WHEN d.day >= c.change_date THEN d.units END), 0) AS BIGINT) AS units_after
+FROM changes c LEFT JOIN daily d ON d.product_id = c.product_id
+  AND d.day >= CAST(c.change_date - INTERVAL 30 DAY AS DATE) AND d.day < CAST(c.change_date + INTERVAL 30 DAY AS DATE)
+GROUP BY c.product_id, c.change_date, c.previous_price, c.price
+"""
+
+
 PRICE_IN_EFFECT_SQL = """
 SELECT product_id, valid_from, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to, price
 FROM (SELECT DISTINCT PRODUCT_ID AS product_id, DATE AS valid_from, PRICE AS price FROM prices) p
