@@ -475,3 +475,9 @@ def branch_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def branch_staff_productivity(spark: SparkSession, folder: str) -> DataFrame:
     s = Sources(spark, folder)
     return revenue.branch_staff_productivity(s.billing, s.billing_detail, s.prices)
+
+
+def price_per_liter_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = Mart(spark, folder)
+    s = m.src
+    return revenue.price_per_liter_by_region_month(s.billing, s.billing_detail, s.prices, m.products)

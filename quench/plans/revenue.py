@@ -601,3 +601,50 @@ FROM (SELECT a.branch_id, strftime(a.date, '%Y-%m') AS year_month,
       GROUP BY a.branch_id, strftime(a.date, '%Y-%m')) t
 """
 
+
+def price_per_liter_by_region_month(
+    billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Revenue at the price in effect over liters sold, per invoice region and sale month.
+
+    Only lines with both a price in effect and known liters per unit count, so
+    revenue and liters cover the same lines; ``products`` is the product
+    dimension, one liters figure per product id taken as its largest.
+    """
+    litres = products.where(F.col("litter").isNotNull()).groupBy("product_id").agg(
+        F.max("litter").alias("litter")
+    )
+    priced = asof_lines(billing, billing_detail, prices).join(litres, "product_id")
+    monthly = priced.where(F.col("region").isNotNull() & F.col("date").isNotNull()).withColumn(
+        "year_month", year_month(F.col("date"))
+    )
+    totals = monthly.groupBy("region", "year_month").agg(
+        total_money(F.col("quantity") * F.col("price")).alias("revenue"),
+        F.sum((F.col("litter") * F.col("quantity")).cast("decimal(38,6)")).alias("_liters"),
+    )
+    liters = F.coalesce(F.col("_liters"), F.lit(0)).cast("double")
+    return totals.select(
+        "region",
+        "year_month",
+        "revenue",
+        liters.alias("liters"),
+        F.when(F.col("_liters") > 0, F.col("revenue").cast("double") / F.col("_liters").cast("double")).alias(
+            "price_per_liter"
+        ),
+    )
+
+
+PRICE_PER_LITER_BY_REGION_MONTH_SQL = """
+SELECT a.region, strftime(a.date, '%Y-%m') AS year_month,
+       CAST(coalesce(sum(a.quantity * a.price), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(l.litter * a.quantity), 0) AS DOUBLE) AS liters,
+       CASE WHEN sum(l.litter * a.quantity) > 0
+            THEN CAST(sum(a.quantity * a.price) AS DOUBLE) / sum(l.litter * a.quantity) END AS price_per_liter
+FROM asof_lines a
+JOIN (SELECT product_id, max(litter) AS litter FROM product_dimension WHERE litter IS NOT NULL GROUP BY product_id) l
+  ON l.product_id = a.product_id
+WHERE a.region IS NOT NULL AND a.date IS NOT NULL
+GROUP BY a.region, strftime(a.date, '%Y-%m')
+"""
+
+
