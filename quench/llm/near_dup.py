@@ -5,10 +5,11 @@ order, the minimum and the maximum, enter the signature, so that half as many
 functions fill it.  Documents that agree on all values of a band share a bucket.
 
 Documents with equal shingle sets are one class from the start.  Each bucket
-then compares its members with its smallest member only, on the full sets.
-Members that this leaves in different components are compared with each other
-only where the distances to the smallest one allow a link: Jaccard distances
-obey the triangle inequality.
+then compares its members with one of them only, its centre, on the full sets.
+Bands choose among several centres, so that in a large group of near copies
+nearly every member meets one that it is linked with.  Members that this leaves
+in different components are compared with each other only where the distances to
+their centre allow a link: Jaccard distances obey the triangle inequality.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from quench.llm.frames import add_columns, stored
 
 #: Bands of four values; two documents at a similarity of 0.8 miss all with a chance of 3 in a million.
 BANDS = 24
+#: Orders of documents by which bands choose their centres.
+CENTRES = 6
 FACTORS = w.mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -104,18 +107,25 @@ def near_duplicates(
     firsts = prints.join(spare, ["x", "y"], "left").select(
         "id", "n", F.coalesce("first", F.when(F.col("n") > 0, F.col("id"))).alias("first"), "bands"
     )
-    members = firsts.where("id = first").select("id", "n", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("members"))
-    centres = stored(centres.where("members > 1").select("band", "b"), "buckets")
-    members = stored(members.join(centres, "band").withColumnRenamed("id", "a"), "members")
+    members = firsts.where("id = first").select("id", "n", F.posexplode("bands").alias("k", "band"))
+    centres = members.groupBy("band").agg(
+        F.min(F.struct(F.xxhash64("id", F.col("k") % CENTRES), "id")).alias("b"), F.count("*").alias("members")
+    )
+    centres = stored(centres.where("members > 1").select("band", "b.id"), "buckets")
+    members = members.withColumnRenamed("id", "member").join(centres, "band")
+    members = members.select(
+        "band", "member", "n", F.least("member", "id").alias("a"), F.greatest("member", "id").alias("b")
+    )
+    members = stored(members, "members")
     star = members.where("a <> b").select("a", "b").distinct()
     star = stored(_compare(star, ids, size), "star")
     linked = F.col("shared") * 100 >= F.col("either") * percent
     links = star.where(linked).select("a", "b")
     roots = components(links)
 
-    # What the comparison with the bucket's smallest member leaves open.
+    # What the comparison with the centres leaves open.
     place = members.join(star.withColumn("near", F.col("shared") / F.col("either")), ["a", "b"], "left")
+    place = place.drop("a", "b").withColumnRenamed("member", "a")
     place = place.join(roots.withColumnRenamed("node", "a"), "a", "left").select(
         "band", "a", "n", F.coalesce("root", "a").alias("root"), F.coalesce("near", F.lit(1.0)).alias("near")
     )
@@ -130,7 +140,7 @@ def near_duplicates(
         .where("root <> root_b and (near * 100 >= {0} or a < b)".format(percent))
         .where((F.abs(F.col("near") - F.col("near_b")) <= slack) & (F.col("near") < 1))
         .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
-        .select("a", "b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     more = stored(_compare(rest, ids, size).where(linked).select("a", "b"), "rest")

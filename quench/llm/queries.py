@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quench.llm import bpe, decontaminate, near_dup
-from quench.llm.frames import read_table
+from quench.llm import bpe, decontaminate, language, licenses, near_dup, quality, shards, token_files, warc
+from quench.llm.frames import read_table, shared_path
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +38,51 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+    
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives say about every page after all pages were written to them."""
+    path = shared_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    records = warc.read_archives(spark, path).where("type <> 'gap'")
+    number = lambda name: F.substring_index(name, ":", -1).cast("long")
+    return records.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+        F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
+    )
+
+
+def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, from the token files written for all documents."""
+    path = shared_path(spark, "token-files")
+    tokenizer = bpe.vocabulary("word_bpe_49k.json")
+    token_files.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=1)
+    return token_files.checksums(token_files.read_documents(spark, path))
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in 40 shards of nearly equal bytes."""
+    placed = shards.shard_by_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), 40)
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw the held-out quarter."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(documents.where(~held_out))
+    found = language.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    return quality.judge(read_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, the best match first."""
+    return licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
