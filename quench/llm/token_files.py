@@ -24,7 +24,9 @@ from quench.llm.frames import slices, stored
 #: Tokens after which a file ends with the document.
 FILE_TOKENS = 1 << 20
 #: Words whose ids a worker remembers; with more, it forgets all and starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 900_000
+#: Marks that end words, and the first letter beyond the Latin alphabets.
+MARKS, LATIN_END = frozenset(".,;:!?"), "\u0250"
 RANK_BITS = 512
 #: Control characters that str.split takes for white space and Unicode doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -33,7 +35,7 @@ END = b"\n"
 
 
 class WordCodec:
-    """A tokenizer whose tokens never cross white space, with the ids of words seen before."""
+    """A tokenizer that ignores case and whose tokens never cross white space, with the ids of words seen before."""
 
     def __init__(self, definition: str):
         self.definition = definition
@@ -51,14 +53,26 @@ class WordCodec:
         self.definition = state["definition"]
         self._start()
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A Latin word in lower case and its punctuation mark, which the tokenizer always parts; else the word."""
+        stem, mark = (word[:-1], word[-1]) if word[-1] in MARKS else (word, "")
+        low = stem.lower()  # a few letters become a letter and an accent, which would join the mark
+        if stem.isalpha() and max(stem) < LATIN_END and low.isalpha():
+            return (low, mark) if mark else (low,)
+        return (word,)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, without special tokens."""
         if len(self.known) > REMEMBERED:
             self.known = {}
         words = [regex.findall(r"\S+", t) if SEPARATORS.search(t) else t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        parts = {w: self._parts(w) for w in set().union(*words).difference(self.known)}
+        new = list(set().union(*parts.values()).difference(self.known))
+        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, np.uint32).tobytes()
+        for word, own in parts.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, own))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
 
 
