@@ -23,11 +23,12 @@ from quench.llm import words as w
 from quench.llm.components import components
 from quench.llm.frames import add_columns, stored
 
-#: Bands of four values; two documents at a similarity of 0.8 miss all with a chance of 3 in a million.
-BANDS = 24
+#: Bands, and the hash functions of each, which give two values: documents at a similarity of 0.8 miss all bands with a
+#: chance of 2 in 100,000, and those that share a passage of half their length seldom meet.
+BANDS, FUNCTIONS = 36, 3
 #: Orders of documents by which bands choose their centres.
 CENTRES = 6
-FACTORS = w.mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+FACTORS = w.mix(np.arange(1, FUNCTIONS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _fingerprints(size: int):
@@ -47,7 +48,7 @@ def _fingerprints(size: int):
             for k, factor in enumerate(FACTORS):
                 order = hashes * factor
                 for end in (np.minimum, np.maximum):
-                    keys[:, k // 2] = w.mix(keys[:, k // 2] * np.uint64(w.BASE) + end.reduceat(order, starts))
+                    keys[:, k // FUNCTIONS] = w.mix(keys[:, k // FUNCTIONS] * np.uint64(w.BASE) + end.reduceat(order, starts))
             keys = w.mix(keys + np.arange(BANDS, dtype=np.uint64))
         stops = np.concatenate([[0], np.cumsum((counts > 0) * BANDS)])
         bands = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(keys.ravel().view(np.int64)))

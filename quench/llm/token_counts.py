@@ -34,14 +34,16 @@ class CountTree:
         self._build(*self._count(pieces))
 
     def _count(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        known = self.codec.learn([pieces])
         n = len(pieces)
-        tokens = np.fromiter(map(len, map(known.__getitem__, pieces)), np.int64, n) // 4
+        try:
+            tokens = np.fromiter(map(len, map(self.codec.known.__getitem__, pieces)), np.int64, n) // 4
+        except KeyError:
+            tokens = np.fromiter(map(len, map(self.codec.learn([pieces]).__getitem__, pieces)), np.int64, n) // 4
         return np.fromiter(map(len, pieces), np.int64, n), tokens
 
     def _build(self, chars: np.ndarray, tokens: np.ndarray) -> None:
         at = np.arange(0, max(1, len(chars)), RUN)
-        self.runs = [(chars[a : a + RUN], tokens[a : a + RUN]) for a in at]
+        self.pieces, self.changed, self.count = (chars, tokens), {}, len(at)
         self.leaves = 1 << (len(at) - 1).bit_length()
         self.sums = np.zeros((2 * self.leaves, 2), np.int64)
         if len(chars):
@@ -57,8 +59,14 @@ class CountTree:
         """Tokens of the whole text."""
         return int(self.sums[1, 1])
 
+    def _run(self, run: int) -> tuple[np.ndarray, np.ndarray]:
+        """Characters and tokens of the pieces in a run."""
+        if run in self.changed:
+            return self.changed[run]
+        return tuple(x[run * RUN : run * RUN + RUN] for x in self.pieces)
+
     def _set(self, run: int, chars: np.ndarray, tokens: np.ndarray) -> None:
-        self.runs[run] = chars, tokens
+        self.changed[run] = chars, tokens
         node = run + self.leaves
         change = np.array([chars.sum(), tokens.sum()]) - self.sums[node]
         while node:
@@ -83,16 +91,16 @@ class CountTree:
         grown = len(inserted) - removed
         # The last piece boundary that the edit can't have moved.
         first, begin = self._find(max(0, start - AHEAD))
-        ends = begin + np.cumsum(self.runs[first][0])
+        ends = begin + np.cumsum(self._run(first)[0])
         whole = int(np.searchsorted(ends, start - AHEAD, "right"))
         at = begin if whole == 0 else int(ends[whole - 1])
         # Pieces from there on, until one ends where an old piece behind the edit did.
         last, stop, pieces = first, at, []
         while True:
             before = stop - grown  # the same place in the old text, once behind the edit
-            while before > (ends[-1] if len(ends) else begin) and last + 1 < len(self.runs):
+            while before > (ends[-1] if len(ends) else begin) and last + 1 < self.count:
                 begin, last = int(ends[-1]) if len(ends) else begin, last + 1
-                ends = begin + np.cumsum(self.runs[last][0])
+                ends = begin + np.cumsum(self._run(last)[0])
             cut = int(np.searchsorted(ends, before, "right"))
             if stop >= start + len(inserted) and (stop == len(self.text) or before == (ends[cut - 1] if cut else begin)):
                 break
@@ -101,14 +109,14 @@ class CountTree:
             stop = found.end()
         self.encoded += stop - at
         chars, tokens = self._count(pieces)
-        head, tail = self.runs[first], self.runs[last]
+        head, tail = self._run(first), self._run(last)
         chars = np.concatenate([head[0][:whole], chars, tail[0][cut:]])
         tokens = np.concatenate([head[1][:whole], tokens, tail[1][cut:]])
         for run in range(first + 1, last + 1):
             self._set(run, chars[:0], tokens[:0])
         self._set(first, chars, tokens)
         if len(chars) > 4 * RUN:
-            self._build(*(np.concatenate([r[k] for r in self.runs]) for k in (0, 1)))
+            self._build(*(np.concatenate([self._run(r)[k] for r in range(self.count)]) for k in (0, 1)))
 
 
 def count_edited(documents: DataFrame, ranks_path: str, text: str = "text", edits: str = "edits") -> DataFrame:
