@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from quench.llm.frames import add_columns
 
@@ -178,4 +179,4 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
             kept = [f.name for f in schema]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + [made], [*kept, "decoded"])
 
-    return encoded.mapInArrow(run, type(encoded.schema)(schema).add("decoded", "binary"))
+    return encoded.mapInArrow(run, T.StructType([*schema, T.StructField("decoded", T.BinaryType())]))

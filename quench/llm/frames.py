@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quench.session import new_work_folder
+
 #: Bytes of text that one call of a batch function gets, unless one text is longer.
 SLICE_BYTES = 2 << 20
 
@@ -20,11 +21,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
-    """A new folder for one run under ``spark.checkpoint.dir``, which all executors share."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root.rstrip('/')}/quench-{name}-{uuid.uuid4().hex}"
+    """A new folder for one run on storage that all executors share."""
+    return new_work_folder(spark, name)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
