@@ -130,11 +130,7 @@ def priced_sales_employee(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
-    m = Mart(spark, folder)
-    # The geography list is read with its declared schema, as the report's job
-    # does, but invoices carry their own region, so it does not change the rows.
-    dimensions.region_dimension(m.src.regions)
-    return reports.region_ranking_report(m.enriched)
+    return reports.region_ranking_report(Mart(spark, folder).enriched)
 
 
 def units_by_drink(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,6 +463,11 @@ def lapsed_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return customers.lapsed_customers_by_month(Sources(spark, folder).billing)
 
 
+def basket_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return customers.basket_size_by_month(s.billing, s.billing_detail, s.customers_retail, s.customers_wholesale)
+
+
 def branch_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = Sources(spark, folder)
     return revenue.branch_monthly_revenue(s.billing, s.billing_detail, s.prices)

@@ -1,55 +1,36 @@
 """Order-dependent operators that stay partitioned.
 
 A running maximum over a whole table ordered by one key would, written as a
-window without partitioning, pull every row into a single task.  Here the key
-range is cut into blocks of roughly equal row counts (from an approximate
-quantile sketch of the key), the running maximum is taken within each block by
-a partitioned window, and the maxima of all earlier blocks, one row per block,
-are carried in from a small table.
+window without partitioning, pull every row into a single task.  Here the keys
+are cut into blocks of equal width, the running maximum is taken within each
+block, and the maxima of all earlier blocks are carried in from a table with one
+row per block, which is itself worked through in blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCKS = 256
+#: Keys in a block, and so its rows at most.
+WIDTH = 1 << 16
 
 
-def order_blocks(df: DataFrame, key: str, blocks: int = DEFAULT_BLOCKS, relative_error: float = 0.001) -> DataFrame:
-    """Add ``_block``: the index of the contiguous key range a row falls in.
-
-    Block bounds are approximate quantiles of ``key`` (a small list of numbers,
-    computed by one distributed pass), so blocks hold similar numbers of rows
-    and block order follows key order.
-    """
-    probabilities = [i / blocks for i in range(1, blocks)]
-    bounds = df.approxQuantile(key, probabilities, relative_error) if blocks > 1 else []
-    inner = sorted({float(b) for b in bounds}) or [0.0]
-    splits = [float("-inf")] + inner + [float("inf")]
-    keyed = df.withColumn("_key_value", F.col(key).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket", handleInvalid="keep")
-    return bucketizer.transform(keyed).withColumn("_block", F.col("_bucket").cast("int")).drop(
-        "_key_value", "_bucket"
-    )
-
-
-def prefix_max_before(df: DataFrame, key: str, value: str, out: str, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+def prefix_max_before(df: DataFrame, key: str, value: str, out: str, width: int = WIDTH, levels: int = 3) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over all rows with a smaller ``key``.
 
-    Keys are assumed distinct.  Null when no row has a smaller key.
+    Keys are distinct integers.  Null when no row has a smaller key.  Each level
+    divides the number of blocks by ``width``; those of the last one are ordered
+    together, a single one for any 64-bit key.
     """
-    blocked = order_blocks(df, key, blocks)
-    within = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    local = blocked.withColumn("_local_prior", F.max(value).over(within))
-    # One row per block: the running maximum of all earlier blocks.  The window
-    # below runs over at most ``blocks`` rows.
-    block_max = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
-    carried = block_max.withColumn(
-        "_carried",
-        F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_block", "_carried")
-    joined = local.join(F.broadcast(carried), "_block", "left")
-    prior = F.greatest(F.col("_local_prior"), F.col("_carried"))
-    return joined.withColumn(out, prior).drop("_block", "_local_prior", "_carried")
+    block, highest, carried, local = (f"_{name}_{levels}" for name in ("block", "highest", "carried", "local"))
+    blocked = df.withColumn(block, F.floor(F.col(key) / width))
+    before = Window.partitionBy(block).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    highs = blocked.groupBy(block).agg(F.max(value).alias(highest))
+    if levels > 1:
+        highs = prefix_max_before(highs, block, highest, carried, width, levels - 1)
+    else:
+        earlier = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+        highs = highs.withColumn(carried, F.max(highest).over(earlier))
+    joined = blocked.withColumn(local, F.max(value).over(before)).join(highs.drop(highest), block, "left")
+    return joined.withColumn(out, F.greatest(local, carried)).drop(block, local, carried)

@@ -252,3 +252,42 @@ SELECT strftime(last_day, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS cu
          AS lapsed_customers
 FROM last, e GROUP BY strftime(last_day, '%Y-%m')
 """
+
+
+def basket_size_by_month(
+    billing: DataFrame, billing_detail: DataFrame, retail: DataFrame, wholesale: DataFrame
+) -> DataFrame:
+    """Mean distinct products and units per invoice, by sale month and customer type.
+
+    Invoices without a line, a date or a known customer are left out; repeated
+    headers and customer records count once.  A customer in both files counts
+    under both types.  Lines are summed per invoice and product first, so no
+    invoice is gathered whole.
+    """
+    products = billing_detail.groupBy("BILLING_ID", "PRODUCT_ID").agg(F.sum("QUANTITY").alias("units"))
+    baskets = products.groupBy("BILLING_ID").agg(
+        F.count("PRODUCT_ID").alias("products"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")
+    )
+    headers = billing.where(F.col("DATE").isNotNull()).select("BILLING_ID", "DATE", "CUSTOMER_ID").distinct()
+    types = [
+        records.select("CUSTOMER_ID").distinct().withColumn("customer_type", F.lit(name))
+        for records, name in ((retail, "Retail"), (wholesale, "Wholesale"))
+    ]
+    sold = headers.join(baskets, "BILLING_ID").join(types[0].union(types[1]), "CUSTOMER_ID")
+    return sold.groupBy(year_month(F.col("DATE")).alias("year_month"), "customer_type").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.avg("products").alias("mean_products"),
+        F.avg("units").alias("mean_units"),
+    )
+
+
+BASKET_SIZE_BY_MONTH_SQL = """
+SELECT strftime(h.DATE, '%Y-%m') AS year_month, t.customer_type, count(*) AS invoices,
+       avg(b.products) AS mean_products, CAST(avg(b.units) AS DOUBLE) AS mean_units
+FROM (SELECT DISTINCT BILLING_ID, DATE, CUSTOMER_ID FROM billing WHERE DATE IS NOT NULL) h
+JOIN (SELECT BILLING_ID, count(DISTINCT PRODUCT_ID) AS products, coalesce(sum(QUANTITY), 0) AS units
+      FROM billing_detail GROUP BY BILLING_ID) b USING (BILLING_ID)
+JOIN (SELECT DISTINCT CUSTOMER_ID, 'Retail' AS customer_type FROM customers_retail
+      UNION ALL SELECT DISTINCT CUSTOMER_ID, 'Wholesale' FROM customers_wholesale) t USING (CUSTOMER_ID)
+GROUP BY ALL
+"""

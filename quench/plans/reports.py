@@ -193,12 +193,9 @@ FROM (SELECT CAST(year(date) AS INTEGER) AS year, region,
 
 def region_liters_year_over_year(shares: DataFrame) -> DataFrame:
     """Change of liters per region against the previous calendar year (no gap bridging)."""
-    previous = shares.select(
-        "region",
-        (F.col("year") + 1).alias("year"),
-        F.col("liters_sold").alias("previous_liters"),
-    )
-    joined = shares.select("region", "year", "liters_sold").join(previous, ["region", "year"], "left")
+    by_year = Window.partitionBy("region").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    joined = shares.withColumn("previous_liters", F.when(follows, F.lag("liters_sold").over(by_year)))
     change = F.when(
         F.col("previous_liters").isNotNull() & (F.col("previous_liters") != 0),
         F.lit(100.0) * (F.col("liters_sold") / F.col("previous_liters") - F.lit(1.0)),

@@ -104,9 +104,9 @@ FROM priced_sales_employee WHERE gender IS NOT NULL AND age IS NOT NULL GROUP BY
 
 
 def price_validity_ranges(prices: DataFrame) -> DataFrame:
-    """Each price with the date it starts, the date the next one starts, and its change."""
+    """Each price with the date it starts, the date the next one starts, and its change; null after a price of 0."""
     ranges = price_ranges(prices)
-    change = F.lit(100.0) * (F.col("price") / F.col("previous_price") - F.lit(1))
+    change = F.lit(100.0) * (F.try_divide(F.col("price"), F.col("previous_price")) - F.lit(1))
     return ranges.select(
         "product_id", "valid_from", "valid_to", "price", change.cast("double").alias("change_pct")
     )
@@ -114,7 +114,7 @@ def price_validity_ranges(prices: DataFrame) -> DataFrame:
 
 PRICE_VALIDITY_RANGES_SQL = """
 SELECT product_id, valid_from, lead(valid_from) OVER w AS valid_to, price,
-       CAST(100.0 * (CAST(price AS DOUBLE) / CAST(lag(price) OVER w AS DOUBLE) - 1) AS DOUBLE) AS change_pct
+       CAST(100.0 * (CAST(price AS DOUBLE) / nullif(CAST(lag(price) OVER w AS DOUBLE), 0) - 1) AS DOUBLE) AS change_pct
 FROM (SELECT DISTINCT PRODUCT_ID AS product_id, DATE AS valid_from, PRICE AS price FROM prices) p
 WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,19 +10,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for working tables and stream checkpoints.
 
-    Working tables and stream checkpoints must live on storage every executor
-    can reach, so a job that needs one refuses to run without this setting.
+    ``spark.checkpoint.dir`` names it.  Where that is unset, it lies in the
+    warehouse, which every executor can reach as well.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-        # A local session has one machine, so a fresh local folder is shared by all.
-        root = tempfile.mkdtemp(prefix="quench-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_quench").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
