@@ -24,11 +24,12 @@ from quench.llm.components import components
 from quench.llm.frames import add_columns, stored
 
 #: Bands, and the hash functions of each, which give two values: documents at a similarity of 0.8 miss all bands with a
-#: chance of 2 in 100,000, and those that share a passage of half their length seldom meet.
-BANDS, FUNCTIONS = 36, 3
+#: chance of 2 in 100,000, and a passage of half their length fills a band of one document in 256.
+BANDS, FUNCTIONS = 60, 4
 #: Orders of documents by which bands choose their centres.
 CENTRES = 6
-FACTORS = w.mix(np.arange(1, FUNCTIONS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Odd factors that order the upper halves of the shingle hashes; 32 bits take half the time of 64.
+FACTORS = (w.mix(np.arange(1, FUNCTIONS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def _fingerprints(size: int):
@@ -45,8 +46,10 @@ def _fingerprints(size: int):
         if len(full):
             identity[full, 0] = np.add.reduceat(hashes, starts)
             identity[full, 1] = np.add.reduceat(w.mix(hashes ^ np.uint64(w.BASE)), starts)
+            half = (hashes >> np.uint64(32)).astype(np.uint32)
+            order = np.empty_like(half)
             for k, factor in enumerate(FACTORS):
-                order = hashes * factor
+                np.multiply(half, factor, out=order)
                 for end in (np.minimum, np.maximum):
                     keys[:, k // FUNCTIONS] = w.mix(keys[:, k // FUNCTIONS] * np.uint64(w.BASE) + end.reduceat(order, starts))
             keys = w.mix(keys + np.arange(BANDS, dtype=np.uint64))
