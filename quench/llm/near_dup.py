@@ -8,15 +8,19 @@ Documents with equal shingle sets are one class from the start.  Each bucket
 then compares its members with one of them only, its centre, on the full sets.
 Bands choose among several centres, so that in a large group of near copies
 nearly every member meets one that it is linked with.  Members that this leaves
-in different components are compared with each other only where the distances to
-their centre allow a link: Jaccard distances obey the triangle inequality.
+in different components are compared with each other only where a link is possible
+by the distances to their centre, as Jaccard distances obey the triangle
+inequality, and by their signatures, of which two bits a value are kept.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quench.llm import words as w
@@ -28,12 +32,15 @@ from quench.llm.frames import add_columns, stored
 BANDS, FUNCTIONS = 60, 4
 #: Orders of documents by which bands choose their centres.
 CENTRES = 6
+#: Values of a signature, and the standard deviations by which those of linked documents may agree less than expected:
+#: a link passes with a chance of all but 3 in 100,000.
+VALUES, DEVIATIONS = 2 * FUNCTIONS * BANDS, 4
 #: Odd factors that order the upper halves of the shingle hashes; 32 bits take half the time of 64.
 FACTORS = (w.mix(np.arange(1, FUNCTIONS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def _fingerprints(size: int):
-    """Set size, set identity and band keys of each text."""
+    """Set size, set identity, band keys and signature bits of each text."""
 
     def run(texts: pa.Array) -> list:
         hashes, owner, _ = w.windows(w.find(texts, w.TEXT_WORDS, lower=True), size)
@@ -43,6 +50,7 @@ def _fingerprints(size: int):
         starts = (np.cumsum(counts) - counts)[full]
         identity = np.zeros((len(texts), 2), np.uint64)
         keys = np.zeros((len(full), BANDS), np.uint64)
+        bits = np.zeros((len(texts), 2, -(-VALUES // 64) * 64), bool)
         if len(full):
             identity[full, 0] = np.add.reduceat(hashes, starts)
             identity[full, 1] = np.add.reduceat(w.mix(hashes ^ np.uint64(w.BASE)), starts)
@@ -50,16 +58,35 @@ def _fingerprints(size: int):
             order = np.empty_like(half)
             for k, factor in enumerate(FACTORS):
                 np.multiply(half, factor, out=order)
-                for end in (np.minimum, np.maximum):
-                    keys[:, k // FUNCTIONS] = w.mix(keys[:, k // FUNCTIONS] * np.uint64(w.BASE) + end.reduceat(order, starts))
+                for at, end in enumerate((np.minimum, np.maximum)):
+                    value = w.mix(end.reduceat(order, starts).astype(np.uint64))
+                    keys[:, k // FUNCTIONS] = w.mix(keys[:, k // FUNCTIONS] * np.uint64(w.BASE) + value)
+                    for plane in (0, 1):
+                        bits[full, plane, 2 * k + at] = value >> np.uint64(plane) & np.uint64(1)
             keys = w.mix(keys + np.arange(BANDS, dtype=np.uint64))
         stops = np.concatenate([[0], np.cumsum((counts > 0) * BANDS)])
         bands = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-        return [pa.array(counts, pa.int64()), *(pa.array(identity[:, i].copy().view(np.int64)) for i in (0, 1)), bands]
+        sketch = np.packbits(bits, axis=2).reshape(len(texts), -1).view(np.int64)
+        sketches = pa.ListArray.from_arrays(
+            pa.array(np.arange(len(texts) + 1) * sketch.shape[1], pa.int32()), pa.array(sketch.ravel())
+        )
+        identities = (pa.array(identity[:, i].copy().view(np.int64)) for i in (0, 1))
+        return [pa.array(counts, pa.int64()), *identities, bands, sketches]
 
     return run
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the signature bits in columns ``a`` and ``b`` leave a similarity of ``percent`` possible."""
+    longs = -(-VALUES // 64)
+    differ = [
+        F.bit_count((F.col(a)[k].bitwiseXOR(F.col(b)[k])).bitwiseOR(F.col(a)[k + longs].bitwiseXOR(F.col(b)[k + longs])))
+        for k in range(longs)
+    ]
+    chance = (1 - percent / 100) * 3 / 4  # two different shingles have equal bits once in four times
+    return reduce(add, differ) <= VALUES * chance + DEVIATIONS * (VALUES * chance * (1 - chance)) ** 0.5
+
+
 def _compare(pairs: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """``pairs`` (a, b) with the numbers of shingles that both texts have and that either has."""
     texts = documents.select("id", "text")
@@ -103,7 +130,7 @@ def near_duplicates(
     """
     ids = documents.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     ids = ids.where("id is not null")
-    prints = add_columns(ids, "text", "n long, x long, y long, bands array<long>", _fingerprints(size), ["id"])
+    prints = add_columns(ids, "text", "n long, x long, y long, bands array<long>, sketch array<long>", _fingerprints(size), ["id"])
     prints = stored(prints, "fingerprints")
     classes = prints.where("n > 0").groupBy("x", "y").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     classes = stored(classes, "classes")
@@ -134,9 +161,10 @@ def near_duplicates(
         "band", "a", "n", F.coalesce("root", "a").alias("root"), F.coalesce("near", F.lit(1.0)).alias("near")
     )
     apart = place.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    place = stored(place.join(stored(apart.select("band"), "apart"), "band"), "open")
+    place = place.join(stored(apart.select("band"), "apart"), "band")
+    place = stored(place.join(prints.select(F.col("id").alias("a"), "sketch"), "a"), "open")
     far = place.where(F.col("near") * 100 < percent).withColumnsRenamed(
-        {"a": "b", "n": "n_b", "root": "root_b", "near": "near_b"}
+        {"a": "b", "n": "n_b", "root": "root_b", "near": "near_b", "sketch": "sketch_b"}
     )
     slack = 1 - percent / 100 + 1e-9
     rest = (
@@ -144,6 +172,7 @@ def near_duplicates(
         .where("root <> root_b and (near * 100 >= {0} or a < b)".format(percent))
         .where((F.abs(F.col("near") - F.col("near_b")) <= slack) & (F.col("near") < 1))
         .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
+        .where(_may_link("sketch", "sketch_b", percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
