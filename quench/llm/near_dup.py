@@ -162,7 +162,10 @@ def near_duplicates(
     )
     apart = place.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     place = place.join(stored(apart.select("band"), "apart"), "band")
-    place = stored(place.join(prints.select(F.col("id").alias("a"), "sketch"), "a"), "open")
+    # A document is in at most BANDS buckets, so its signature is joined once and not for each of them.
+    place = place.groupBy("a", "n", "root").agg(F.collect_list(F.struct("band", "near")).alias("buckets"))
+    place = place.join(prints.select(F.col("id").alias("a"), "sketch"), "a").select("a", "n", "root", "sketch", F.inline("buckets"))
+    place = stored(place, "open")
     far = place.where(F.col("near") * 100 < percent).withColumnsRenamed(
         {"a": "b", "n": "n_b", "root": "root_b", "near": "near_b", "sketch": "sketch_b"}
     )
