@@ -79,14 +79,16 @@ def customer_drink_mix(sales_ages: DataFrame) -> DataFrame:
 def age_group_from_drink_mix(sales_ages: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
     """Predict a customer's age band from their drink mix with multinomial logistic regression.
 
-    Customers are split at random into training and held-out sets; the model
-    is fitted on the training set.  Returns one row per customer record with
+    A hash of the customer id splits training and held-out sets, so an id in
+    both customer files is in one of them only; the model is fitted on the
+    training set.  Returns one row per customer record with
     its actual and predicted band and its split, so held-out accuracy can be
     measured against always guessing the most common band.
     """
     features = customer_drink_mix(sales_ages)
     inputs = [c for c in features.columns if c.startswith("share_")] + ["log_liters", "log_invoices"]
-    train, test = features.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    held_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1000)) < test_fraction * 1000
+    train, test = features.where(~held_out), features.where(held_out)
     if train.select("age_band").distinct().limit(2).count() < 2:
         # Fewer than two bands to learn from: nothing to fit, no predictions.
         empty = features.select("customer_id", "customer_type", "age_band").limit(0)

@@ -160,6 +160,24 @@ def decode_failures(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("source_file", "error")
 
 
+def staff_failures(decoded: DataFrame) -> DataFrame:
+    """Files that could not be decoded, and rows whose employee id is no whole number."""
+    bad_id = F.col("EMPLOYEE_ID").isNotNull() & F.col("EMPLOYEE_ID").try_cast("bigint").isNull()
+    error = F.coalesce("error", F.when(bad_id, F.concat(F.lit("employee id is no number: "), "EMPLOYEE_ID")))
+    return decoded.select("source_file", "sheet_row", error.alias("error")).where("error is not null")
+
+
+def read_staff(spark: SparkSession, path: str, failures_path: str) -> DataFrame:
+    """The staff of all workbooks under ``path``; what could not be read is written to ``failures_path``.
+
+    That parquet table is written on every call, without rows if all went well.
+    A row whose id is no number is kept with a null id.
+    """
+    decoded = decode_workbooks(spark, path)
+    staff_failures(decoded).write.parquet(failures_path)
+    return staff_from_workbooks(decoded)
+
+
 def name_by_position(df: DataFrame, names: list[str]) -> DataFrame:
     """Rename the first ``len(names)`` columns by position, whatever they were called."""
     return df.select(*[F.col(f"`{old}`").alias(new) for old, new in zip(df.columns, names)])
@@ -174,4 +192,4 @@ def staff_from_table(df: DataFrame) -> DataFrame:
 def staff_from_workbooks(decoded: DataFrame) -> DataFrame:
     """Decoded staff rows with the declared types: integer id, text elsewhere."""
     rows = decoded.where(F.col("error").isNull()).select(*EMPLOYEE_COLUMNS)
-    return rows.withColumn("EMPLOYEE_ID", F.col("EMPLOYEE_ID").cast("bigint"))
+    return rows.withColumn("EMPLOYEE_ID", F.col("EMPLOYEE_ID").try_cast("bigint"))

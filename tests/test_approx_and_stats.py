@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quench import jobs
 from quench.operators.stats import chi_square_tail
@@ -119,6 +120,8 @@ def test_age_band_model_held_out(spark):
     predictions = jobs.age_group_from_drink_mix(spark, folder("sf0.01"))
     keys = predictions.groupBy("customer_id", "customer_type").count()
     assert keys.where("count > 1").count() == 0
+    splits = predictions.groupBy("customer_id").agg(F.countDistinct("split").alias("n"))
+    assert splits.where("n > 1").count() == 0
     summary = analytics.held_out_accuracy(predictions).first()
     assert summary.customers > 0
     assert summary.accuracy >= summary.baseline_accuracy - 0.05

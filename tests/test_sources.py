@@ -88,3 +88,16 @@ def test_sources_read_with_declared_schemas(spark):
     for name, schema in schemas.RAW.items():
         assert src.table(name).schema == schema
     assert src.billing.where(F.col("BILLING_ID").isNull()).count() == 0
+
+
+def test_staff_failures_are_written_and_rows_kept(spark):
+    folder, failures = scratch(), f"{scratch()}/failures"
+    # Made-up staff: one row has a word for its id, and one file is no workbook.
+    rows = [[c] + [None] * 6 for c in ("7", "seven")]
+    write_workbook(f"{folder}/a.xlsx", [("S", [["header"], *rows])])
+    with open(f"{folder}/broken.xlsx", "w", encoding="utf-8") as f:
+        f.write("not a workbook")
+    staff = workbook.read_staff(spark, folder, failures)
+    assert {r.EMPLOYEE_ID for r in staff.collect()} == {7, None}
+    found = {(os.path.basename(r.source_file), r.sheet_row) for r in spark.read.parquet(failures).collect()}
+    assert found == {("a.xlsx", 3), ("broken.xlsx", None)}
