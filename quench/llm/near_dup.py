@@ -10,7 +10,7 @@ Bands choose among several centres, so that in a large group of near copies
 nearly every member meets one that it is linked with.  Members that this leaves
 in different components are compared with each other only where a link is possible
 by the distances to their centre, as Jaccard distances obey the triangle
-inequality, and by their signatures, of which two bits a value are kept.
+inequality, and by their signatures, of which a few bits a value are kept.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ CENTRES = 6
 #: Values of a signature, and the standard deviations by which those of linked documents may agree less than expected:
 #: a link passes with a chance of all but 3 in 100,000.
 VALUES, DEVIATIONS = 2 * FUNCTIONS * BANDS, 4
+#: Bits kept of each value: two different shingles agree in all of them once in 16 times.
+BITS = 4
 #: Odd factors that order the upper halves of the shingle hashes; 32 bits take half the time of 64.
 FACTORS = (w.mix(np.arange(1, FUNCTIONS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -50,7 +52,7 @@ def _fingerprints(size: int):
         starts = (np.cumsum(counts) - counts)[full]
         identity = np.zeros((len(texts), 2), np.uint64)
         keys = np.zeros((len(full), BANDS), np.uint64)
-        bits = np.zeros((len(texts), 2, -(-VALUES // 64) * 64), bool)
+        bits = np.zeros((len(texts), BITS, -(-VALUES // 64) * 64), bool)
         if len(full):
             identity[full, 0] = np.add.reduceat(hashes, starts)
             identity[full, 1] = np.add.reduceat(w.mix(hashes ^ np.uint64(w.BASE)), starts)
@@ -61,7 +63,7 @@ def _fingerprints(size: int):
                 for at, end in enumerate((np.minimum, np.maximum)):
                     value = w.mix(end.reduceat(order, starts).astype(np.uint64))
                     keys[:, k // FUNCTIONS] = w.mix(keys[:, k // FUNCTIONS] * np.uint64(w.BASE) + value)
-                    for plane in (0, 1):
+                    for plane in range(BITS):
                         bits[full, plane, 2 * k + at] = value >> np.uint64(plane) & np.uint64(1)
             keys = w.mix(keys + np.arange(BANDS, dtype=np.uint64))
         stops = np.concatenate([[0], np.cumsum((counts > 0) * BANDS)])
@@ -79,11 +81,9 @@ def _fingerprints(size: int):
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether the signature bits in columns ``a`` and ``b`` leave a similarity of ``percent`` possible."""
     longs = -(-VALUES // 64)
-    differ = [
-        F.bit_count((F.col(a)[k].bitwiseXOR(F.col(b)[k])).bitwiseOR(F.col(a)[k + longs].bitwiseXOR(F.col(b)[k + longs])))
-        for k in range(longs)
-    ]
-    chance = (1 - percent / 100) * 3 / 4  # two different shingles have equal bits once in four times
+    planes = lambda k: (F.col(a)[at].bitwiseXOR(F.col(b)[at]) for at in range(k, BITS * longs, longs))
+    differ = [F.bit_count(reduce(Column.bitwiseOR, planes(k))) for k in range(longs)]
+    chance = (1 - percent / 100) * (1 - 0.5**BITS)
     return reduce(add, differ) <= VALUES * chance + DEVIATIONS * (VALUES * chance * (1 - chance)) ** 0.5
 
 
@@ -164,10 +164,12 @@ def near_duplicates(
     place = place.join(stored(apart.select("band"), "apart"), "band")
     # A document is in at most BANDS buckets, so its signature is joined once and not for each of them.
     place = place.groupBy("a", "n", "root").agg(F.collect_list(F.struct("band", "near")).alias("buckets"))
-    place = place.join(prints.select(F.col("id").alias("a"), "sketch"), "a").select("a", "n", "root", "sketch", F.inline("buckets"))
+    place = place.join(prints.select(F.col("id").alias("a"), "sketch"), "a").select(
+        "a", "n", "root", "sketch", F.col("buckets.band").alias("bands"), F.inline("buckets")
+    )
     place = stored(place, "open")
     far = place.where(F.col("near") * 100 < percent).withColumnsRenamed(
-        {"a": "b", "n": "n_b", "root": "root_b", "near": "near_b", "sketch": "sketch_b"}
+        {"a": "b", "n": "n_b", "root": "root_b", "near": "near_b", "sketch": "sketch_b", "bands": "bands_b"}
     )
     slack = 1 - percent / 100 + 1e-9
     rest = (
@@ -176,6 +178,8 @@ def near_duplicates(
         .where((F.abs(F.col("near") - F.col("near_b")) <= slack) & (F.col("near") < 1))
         .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
         .where(_may_link("sketch", "sketch_b", percent))
+        # Each test above holds for linked texts in any bucket, so the first one that a pair shares decides for all.
+        .where(F.array_min(F.array_intersect("bands", "bands_b")) == F.col("band"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
