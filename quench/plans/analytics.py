@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quench.functions.aggregates import LITERS_DECIMAL
 from quench.operators.stats import chi_square_independence, least_squares_two
-from quench.plans.reports import UNKNOWN_BAND, with_age_band
+from quench.plans.reports import AGE_BANDS, UNKNOWN_BAND, with_age_band
+from quench.session import new_work_folder
 
 
 def drink_age_independence_test(sales_ages: DataFrame) -> DataFrame:
@@ -39,80 +38,79 @@ def employee_revenue_regression(per_employee: DataFrame) -> DataFrame:
 
 
 def customer_drink_mix(sales_ages: DataFrame) -> DataFrame:
-    """Per customer record with a known age: share of liters per drink type and age band.
+    """Purchases per customer record and drink type, with the age band of the latest one.
 
-    The age band is the customer's band at their latest purchase.  Drink types
-    become columns (their number is the catalog's handful of types).
+    One row per record and drink type, so the result grows with what customers
+    buy and not with the number of types.  Lines of unknown type or age are left out.
     """
     known = with_age_band(sales_ages).where(
         F.col("detail").isNotNull() & (F.col("age_band") != F.lit(UNKNOWN_BAND))
     )
-    keys = ["customer_id", "customer_type"]
-    liters = F.coalesce(F.col("liters_sold").cast(LITERS_DECIMAL), F.lit(0))
-    # Pivot on the hex form of the exact text: column names are resolved without
-    # regard to case, and 'Energy drink' and 'energy drink' are different types.
-    mix = known.withColumn("_drink", F.hex("detail")).groupBy(*keys).pivot("_drink").agg(
-        F.sum(liters).cast("double")
-    )
-    latest = known.groupBy(*keys).agg(
-        F.max_by("age_band", "date").alias("age_band"),
-        F.sum(liters).cast("double").alias("_total"),
-        F.countDistinct("billing_id").alias("_invoices"),
-    )
-    drinks = [c for c in mix.columns if c not in keys]
-    joined = mix.join(latest, keys)
-    shares = [
-        F.when(F.col("_total") > 0, F.coalesce(F.col(f"`{d}`"), F.lit(0.0)) / F.col("_total"))
-        .otherwise(F.lit(0.0))
-        .alias(f"share_{i}")
-        for i, d in enumerate(drinks)
-    ]
-    return joined.select(
-        *keys,
-        "age_band",
-        *shares,
-        F.log1p(F.col("_total")).alias("log_liters"),
-        F.log1p(F.col("_invoices")).alias("log_invoices"),
+    return known.groupBy("customer_id", "customer_type", "detail").agg(
+        F.count(F.lit(1)).alias("purchases"), F.max(F.struct("date", "age_band")).alias("latest")
     )
 
 
 def age_group_from_drink_mix(sales_ages: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Predict a customer's age band from their drink mix with multinomial logistic regression.
+    """Predict a customer's age band from the drink types they buy, with a naive Bayes model.
+
+    The model is the number of training customers per band and of their
+    purchases per band and drink type.  A customer's score for a band is the
+    logarithm of the band's share plus, for each purchase, that of the drink
+    type's share in the band; each type counts one purchase more than seen.
+    Only bands of training customers are predicted.
 
     A hash of the customer id splits training and held-out sets, so an id in
-    both customer files is in one of them only; the model is fitted on the
-    training set.  Returns one row per customer record with
-    its actual and predicted band and its split, so held-out accuracy can be
-    measured against always guessing the most common band.
+    both customer files is in one of them only.  Returns one row per customer
+    record with its actual and predicted band and its split, so held-out
+    accuracy can be measured against always guessing the most common band.
+    Without training customers nothing is predicted.
     """
-    features = customer_drink_mix(sales_ages)
-    inputs = [c for c in features.columns if c.startswith("share_")] + ["log_liters", "log_invoices"]
+    record = ["customer_id", "customer_type"]
+    path = new_work_folder(sales_ages.sparkSession, "drink-mix")
+    customer_drink_mix(sales_ages).write.parquet(path)  # training and scoring read the sales join's result
+    mix = sales_ages.sparkSession.read.parquet(path)
+    customers = mix.groupBy(*record).agg(
+        F.max("latest")["age_band"].alias("age_band"), F.sum("purchases").alias("total")
+    )
     held_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1000)) < test_fraction * 1000
-    train, test = features.where(~held_out), features.where(held_out)
-    if train.select("age_band").distinct().limit(2).count() < 2:
-        # Fewer than two bands to learn from: nothing to fit, no predictions.
-        empty = features.select("customer_id", "customer_type", "age_band").limit(0)
-        return empty.withColumn("predicted_band", F.col("age_band")).withColumn("split", F.lit("test"))
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="age_band", outputCol="label", handleInvalid="keep"),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
-        ]
+    train = customers.where(~held_out)
+    labels = [label for _, _, label in AGE_BANDS]
+
+    seen = mix.join(train.select(*record, "age_band"), record)
+    of_band = [F.sum(F.when(F.col("age_band") == b, F.col("purchases"))) for b in labels]
+    weights = seen.groupBy("detail").agg(
+        *(F.log1p(F.coalesce(n, F.lit(0))).alias(f"weight_{i}") for i, n in enumerate(of_band))
     )
-    model = pipeline.fit(train)
-    labels = model.stages[0].labels
-    names = F.array(*[F.lit(x) for x in labels])
-    scored = model.transform(train.withColumn("split", F.lit("train"))).unionByName(
-        model.transform(test.withColumn("split", F.lit("test")))
+    types = weights.count()
+    bands = {r.age_band: r for r in train.groupBy("age_band").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("total").alias("purchases")).collect()}  # one row per age band
+    if not bands:
+        empty = customers.select(*record, "age_band").limit(0)
+        return empty.withColumn("predicted_band", F.col("age_band")).withColumn("split", F.lit("test"))
+
+    # A type that no training customer bought says nothing about the band.
+    evidence = mix.join(weights, "detail").groupBy(*record).agg(
+        F.sum("purchases").alias("known"),
+        *(F.sum(F.col("purchases") * F.col(f"weight_{i}")).alias(f"evidence_{i}") for i in range(len(labels))),
     )
-    predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
-    return scored.select(
-        "customer_id",
-        "customer_type",
+    scores = [
+        F.struct(
+            (
+                F.lit(math.log(bands[b].customers))
+                + F.coalesce(F.col(f"evidence_{i}") - F.col("known") * math.log(bands[b].purchases + types), F.lit(0.0))
+            ).alias("score"),
+            F.lit(b).alias("band"),
+        )
+        for i, b in enumerate(labels)
+        if b in bands
+    ]
+    best = F.array_max(F.array(*scores))["band"]
+    return customers.join(evidence, record, "left").select(
+        *record,
         "age_band",
-        predicted.alias("predicted_band"),
-        "split",
+        best.alias("predicted_band"),
+        F.when(held_out, F.lit("test")).otherwise(F.lit("train")).alias("split"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.dates import completed_years, parse_day_first
-from quench.operators.joins import fact_join
+from quench.operators.joins import fact_join, spread_join
 
 HISTORY_COLUMNS = [
     "billing_id",
@@ -148,8 +148,13 @@ JOIN prices p ON p.PRODUCT_ID = bd.PRODUCT_ID
 
 
 def priced_sales_products(priced: DataFrame, products: DataFrame) -> DataFrame:
-    """Priced lines joined to the product dimension, with liters sold per line."""
-    joined = priced.join(products.select("product_id", "detail", "package", "litter"), "product_id")
+    """Priced lines joined to the product dimension, with liters sold per line.
+
+    The lines come from another join on the product, so this one spreads them
+    by invoice: Spark can then split a hot product in both.
+    """
+    catalog = products.select("product_id", "detail", "package", "litter")
+    joined = spread_join(priced, catalog, "product_id", spread_by="billing_id")
     return with_liters(joined).select(
         *HISTORY_COLUMNS, "date_price", "price", "detail", "package", "litter", "liters_sold"
     )

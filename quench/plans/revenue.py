@@ -3,8 +3,12 @@
 The source joins each line to every price row of its product, whatever the
 price date, so revenue counts a line once per price row.  Summing that fan-out
 equals summing ``quantity x (sum of the product's prices)``, so the reports here
-join lines to one row per product instead of materialising the fan-out; the
-corrected reports price each line once at the price in effect on the sale date.
+meet one row per product instead of materialising the fan-out; the corrected
+reports price each line once at the price in effect on the sale date.
+
+Reports sum the units of each product first (see :func:`units_sold`) and look up
+prices for those sums.  The best-selling product then meets the price list with
+one row per group of the report, not with every line it is on.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from quench.functions.dates import STAFF_AGE_DATE, completed_years, date_literal
 from quench.functions.dates import year_month
 from quench.operators.asof import price_ranges, with_price_in_effect
 from quench.operators.grouping import grouped_totals
-from quench.operators.joins import fact_join
+from quench.operators.joins import fact_join, spread_join
 
 ENERGY_DRINK = "Energy drink"
 
@@ -55,8 +59,31 @@ def _headers(billing: DataFrame) -> DataFrame:
     )
 
 
-def money(col: Column) -> Column:
-    return col.cast(MONEY)
+def units_sold(
+    billing: DataFrame, billing_detail: DataFrame, keys: list[str | Column], lines: DataFrame | None = None
+) -> DataFrame:
+    """Units and number of lines per ``keys`` (columns of the invoice) and product.
+
+    ``lines`` replaces the lines of ``billing_detail``, where a report needs only some.
+    """
+    sold = fact_join(_lines(billing_detail) if lines is None else lines, _headers(billing), "billing_id")
+    return sold.groupBy(*keys, "product_id").agg(
+        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")
+    )
+
+
+def priced_units(
+    billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, keys: list[str], lines: DataFrame | None = None
+) -> DataFrame:
+    """Units per ``keys``, sale day and product with the price in effect on that day; others are left out."""
+    sold = units_sold(billing, billing_detail, [*keys, F.col("date").cast("date").alias("date")], lines)
+    return with_price_in_effect(sold, price_ranges(prices))
+
+
+def _of_drink(billing_detail: DataFrame, products: DataFrame, drink: str) -> DataFrame:
+    """Lines of one drink type; the catalog is used as it is, so that adaptive execution can split a hot product."""
+    wanted = products.where(F.col("detail") == F.lit(drink)).select("product_id")
+    return _lines(billing_detail).join(wanted, "product_id", "left_semi")
 
 
 def energy_drink_monthly_revenue(
@@ -65,14 +92,13 @@ def energy_drink_monthly_revenue(
 ) -> DataFrame:
     """Monthly revenue of one drink type with every price row counted, as the source does.
 
-    Per line the fan-out contributes quantity x (sum of the product's prices) x
-    (the product's catalog rows of that drink type).  Lines are first reduced to
-    the drink's products against a per-product table, before the shuffle with
-    the headers.
+    The fan-out of a line adds up to quantity x (sum of the product's prices) x
+    (the product's catalog rows of that drink type).
     """
     factor = catalog_rows(products, drink).join(price_totals(prices), "product_id")
-    lines = _lines(billing_detail).join(factor, "product_id")
-    sold = fact_join(lines, _headers(billing), "billing_id").withColumn("year_month", year_month(F.col("date")))
+    month = year_month(F.col("date")).alias("year_month")
+    lines = _of_drink(billing_detail, products, drink)
+    sold = units_sold(billing, billing_detail, [month], lines).join(factor, "product_id")
     revenue = F.col("quantity") * F.col("price_sum") * F.col("catalog_rows")
     return grouped_totals(sold, ["year_month"], extra=[total_money(revenue).alias("quantity_X_price")])
 
@@ -89,8 +115,7 @@ def employee_gender_age_revenue(
     billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, employees: DataFrame
 ) -> DataFrame:
     """Revenue per employee gender and age, every price row counted and no catalog join."""
-    lines = _lines(billing_detail).join(price_totals(prices), "product_id")
-    sold = fact_join(lines, _headers(billing), "billing_id")
+    sold = units_sold(billing, billing_detail, ["employee_id"]).join(price_totals(prices), "product_id")
     staff = employees.select("employee_id", "gender", "age")
     joined = sold.join(staff, "employee_id")
     revenue = F.col("quantity") * F.col("price_sum")
@@ -186,21 +211,14 @@ JOIN price_in_effect r ON r.product_id = bd.PRODUCT_ID AND CAST(b.DATE AS DATE)
 """
 
 
-def asof_lines(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame,
-               lines: DataFrame | None = None) -> DataFrame:
-    """Header-line pairs priced once, at the price in effect on the sale date."""
-    base = _lines(billing_detail) if lines is None else lines
-    sold = fact_join(base, _headers(billing), "billing_id")
-    return with_price_in_effect(sold, price_ranges(prices))
-
-
 def asof_price_monthly_revenue(
     billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, products: DataFrame,
     drink: str = ENERGY_DRINK,
 ) -> DataFrame:
     """Monthly revenue of one drink type, each line priced at the price in effect."""
-    lines = _lines(billing_detail).join(catalog_rows(products, drink), "product_id")
-    priced = asof_lines(billing, billing_detail, prices, lines=lines)
+    lines = _of_drink(billing_detail, products, drink)
+    priced = priced_units(billing, billing_detail, prices, [], lines)
+    priced = priced.join(catalog_rows(products, drink), "product_id")
     monthly = priced.withColumn("year_month", year_month(F.col("date")))
     revenue = F.col("quantity") * F.col("price") * F.col("catalog_rows")
     return grouped_totals(monthly, ["year_month"], extra=[total_money(revenue).alias("quantity_X_price")])
@@ -216,13 +234,13 @@ WHERE p.detail = 'Energy drink' GROUP BY strftime(a.date, '%Y-%m')
 
 def revenue_by_region_month(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:
     """Revenue and priced line count per invoice region and sale month, at as-of prices."""
-    priced = asof_lines(billing, billing_detail, prices)
+    priced = priced_units(billing, billing_detail, prices, ["region"])
     monthly = priced.withColumn("year_month", year_month(F.col("date")))
     revenue = F.col("quantity") * F.col("price")
     return grouped_totals(
         monthly,
         ["region", "year_month"],
-        extra=[total_money(revenue).alias("revenue"), F.count(F.lit(1)).alias("lines")],
+        extra=[total_money(revenue).alias("revenue"), F.sum("lines").alias("lines")],
     )
 
 
@@ -235,8 +253,8 @@ FROM asof_lines WHERE region IS NOT NULL GROUP BY region, strftime(date, '%Y-%m'
 
 def price_fanout_reconciliation(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:
     """Per sale month, every-price revenue against as-of revenue and their ratio."""
-    lines = _lines(billing_detail).join(price_totals(prices), "product_id")
-    sold = fact_join(lines, _headers(billing), "billing_id").where(F.col("date").isNotNull())
+    sold = units_sold(billing, billing_detail, [F.col("date").cast("date").alias("date")])
+    sold = sold.where(F.col("date").isNotNull()).join(price_totals(prices), "product_id")
     priced = with_price_in_effect(sold, price_ranges(prices), how="left")
     monthly = priced.withColumn("year_month", year_month(F.col("date")))
     totals = grouped_totals(
@@ -280,8 +298,8 @@ def invoice_summaries(
     )
     litres = products.groupBy("product_id").agg(F.max("litter").alias("litter"))
     lines = fact_join(_lines(billing_detail), headers, "billing_id")
-    with_litter = lines.join(litres, "product_id", "left")
-    priced = with_price_in_effect(with_litter, price_ranges(prices), how="left")
+    with_litter = spread_join(lines, litres, "product_id", spread_by="billing_id", how="left")
+    priced = with_price_in_effect(with_litter, price_ranges(prices), how="left", spread_by="billing_id")
     return priced.groupBy("billing_id").agg(
         F.max("date").alias("date"),
         F.count(F.lit(1)).alias("lines"),
@@ -342,7 +360,7 @@ def employee_monthly_revenue(
     billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, employees: DataFrame
 ) -> DataFrame:
     """Revenue and units per employee per sale month at as-of prices, with raw gender."""
-    priced = asof_lines(billing, billing_detail, prices)
+    priced = priced_units(billing, billing_detail, prices, ["employee_id"])
     staff = employees.select(F.col("EMPLOYEE_ID").alias("employee_id"), F.col("GENDER").alias("gender"))
     joined = priced.join(staff, "employee_id").withColumn("year_month", year_month(F.col("date")))
     totals = joined.where(F.col("year_month").isNotNull()).groupBy("employee_id", "year_month").agg(
@@ -372,7 +390,7 @@ def employee_category_revenue(
     (category, education level) pair.  Staff without a category or an
     education level, and lines sold by unlisted staff, are left out.
     """
-    per_employee = asof_lines(billing, billing_detail, prices).groupBy("employee_id").agg(
+    per_employee = priced_units(billing, billing_detail, prices, ["employee_id"]).groupBy("employee_id").agg(
         F.sum("quantity").alias("_quantity"),
         F.sum(F.col("quantity") * F.col("price")).alias("_revenue"),
     )
@@ -415,8 +433,7 @@ def employee_revenue(
     ``employees`` is the staff dimension; the result carries its gender, age and
     employment date beside the revenue.
     """
-    lines = _lines(billing_detail).join(price_totals(prices), "product_id")
-    sold = fact_join(lines, _headers(billing), "billing_id")
+    sold = units_sold(billing, billing_detail, ["employee_id"]).join(price_totals(prices), "product_id")
     per_employee = sold.groupBy("employee_id").agg(
         total_money(F.col("quantity") * F.col("price_sum")).alias("revenue")
     )
@@ -544,7 +561,7 @@ GROUP BY year
 
 def branch_monthly_revenue(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:
     """Revenue, units and priced lines per branch and sale month, at the price in effect."""
-    priced = asof_lines(billing, billing_detail, prices)
+    priced = priced_units(billing, billing_detail, prices, ["branch_id"])
     monthly = priced.withColumn("year_month", year_month(F.col("date")))
     return grouped_totals(
         monthly,
@@ -552,7 +569,7 @@ def branch_monthly_revenue(billing: DataFrame, billing_detail: DataFrame, prices
         units=["quantity"],
         extra=[
             total_money(F.col("quantity") * F.col("price")).alias("revenue"),
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("lines").alias("lines"),
         ],
     )
 
@@ -574,7 +591,7 @@ def branch_staff_productivity(billing: DataFrame, billing_detail: DataFrame, pri
     known seller.  Lines are summed per branch, month and employee first, so
     the distinct count is two partial aggregations rather than a set per group.
     """
-    priced = asof_lines(billing, billing_detail, prices).withColumn("year_month", year_month(F.col("date")))
+    priced = priced_units(billing, billing_detail, prices, ["branch_id", "employee_id"]).withColumn("year_month", year_month(F.col("date")))
     keyed = priced.where(F.col("branch_id").isNotNull() & F.col("year_month").isNotNull())
     per_seller = keyed.groupBy("branch_id", "year_month", "employee_id").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("_revenue")
@@ -614,7 +631,7 @@ def price_per_liter_by_region_month(
     litres = products.where(F.col("litter").isNotNull()).groupBy("product_id").agg(
         F.max("litter").alias("litter")
     )
-    priced = asof_lines(billing, billing_detail, prices).join(litres, "product_id")
+    priced = priced_units(billing, billing_detail, prices, ["region"]).join(litres, "product_id")
     monthly = priced.where(F.col("region").isNotNull() & F.col("date").isNotNull()).withColumn(
         "year_month", year_month(F.col("date"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -122,6 +123,20 @@ def test_age_band_model_held_out(spark):
     assert keys.where("count > 1").count() == 0
     splits = predictions.groupBy("customer_id").agg(F.countDistinct("split").alias("n"))
     assert splits.where("n > 1").count() == 0
+    assert analytics.held_out_accuracy(predictions).first().customers > 0
+
+
+def test_age_band_model_learns_what_drinks_reveal(spark):
+    # Made up for the test: of 10 purchases, the young buy 8 colas and the old 8 teas; every fifth customer is old.
+    rows = []
+    for customer in range(400):
+        old = customer % 5 == 0
+        for line in range(10):
+            drink = ("tea", "cola")[(line < 8) != old]
+            born = dt.date(1940 if old else 1990, 1, 1)
+            rows.append((customer, "retail", drink, dt.datetime(2010, 6, 1 + line), born, 70 if old else 20, line))
+    fields = "customer_id long, customer_type string, detail string, date timestamp, birth_date date, age int, billing_id long"
+    predictions = analytics.age_group_from_drink_mix(spark.createDataFrame(rows, fields))
     summary = analytics.held_out_accuracy(predictions).first()
-    assert summary.customers > 0
-    assert summary.accuracy >= summary.baseline_accuracy - 0.05
+    assert summary.baseline_accuracy < 0.95
+    assert summary.accuracy == 1.0
