@@ -150,6 +150,27 @@ def test_licences_by_line(spark):
     assert {r.doc_id: [m.license for m in r.licenses] for r in found} == {1: ["MIT"], 2: [], 3: [], 4: []}
 
 
+def test_licences_within_text(spark):
+    complete = dict(licenses.complete_texts())
+    gpl = "licensed under the GNU General Public License, version 3"
+    rows = [  # made-up documents around real notices
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("Released under the MIT License by Foo.", ["MIT"]),
+        ("Foo\n\nCopyright 2020 Foo\n\n" + complete["MIT"], ["MIT"]),
+        ("word " * 500 + "It is licensed under the\nApache License,\nVersion 2.0, as is " + "all else " * 500, ["Apache-2.0"]),
+        (f"The book is {gpl}. See there.", ["GPL-3.0-only"]),
+        (f"The book is {gpl} or later. See there.", ["GPL-3.0-or-later"]),
+        (f"The book is {gpl[:-1]}2. See there.", []),
+        ("Before. " + complete["GPL-3.0-only"] + " After.", ["GPL-3.0-only"]),
+        (complete["Apache-2.0"].split("END OF TERMS")[0], ["Apache-2.0"]),
+        (complete["MPL-2.0"].split("Exhibit A -")[0], ["MPL-2.0"]),
+        ("Licensed under CC BY-SA 4.0. Released under the MIT License.", ["MIT", "CC-BY-SA-4.0"]),
+        ("Licensed under it, the apache license was kind to the MIT people.", []),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(rows)], "doc_id long, text string"))
+    assert {r.doc_id: [m.license for m in r.licenses] for r in found.collect()} == {k: names for k, (_, names) in enumerate(rows)}
+
+
 @pytest.mark.parametrize("part_bytes", [2000, 64 << 20])
 def test_shards_are_even_and_gapless(documents, texts, part_bytes):
     rows = shards.shard_by_bytes(documents, 5, part_bytes=part_bytes).collect()
