@@ -1,7 +1,7 @@
 """Quality of documents: base rules, and robust outliers among their statistics.
 
 Documents of one language and source are held against each other.  The centre
-and spread of their statistics come from the half or more whose covariance has
+and spread of their statistics come from the half of them whose covariance has
 the least determinant, so that bad documents don't widen the limits by which
 they are judged.  Concentration steps run over all documents at once: each takes
 the closest share of every group by its current distances, and computes the next
@@ -53,8 +53,8 @@ def text_counts(documents: DataFrame, text: str = "text", keep: list[str] | None
 
 
 #: Share of a group's documents that a concentration step takes, and the factor that makes their covariance that of a
-#: normal distribution in four dimensions.
-SHARE, CONSISTENCY = 0.75, 1.487
+#: normal distribution in four dimensions.  With half of them, bad documents may be nearly half of a group.
+SHARE, CONSISTENCY = 0.5, 2.109
 STEPS = 4
 #: Words added to each text's, so that the ratios of short texts don't scatter more than those of long ones.
 PRIOR_WORDS = 50

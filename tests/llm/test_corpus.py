@@ -191,6 +191,14 @@ def test_quality_rejects_outliers_only(spark):
     assert found[201].base_failed and found[200].n_words == 0
 
 
+def test_quality_rejects_junk_that_is_much_of_a_group(spark):
+    rng = random.Random(6)
+    text = lambda mark: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) + mark for _ in range(120))
+    rows = [(k, text("###" if k % 5 < 2 else ""), "en", "s") for k in range(1500)]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == {k for k in range(1500) if k % 5 < 2}
+
+
 def test_edited_counts_equal_full_counts():
     codec, rng = bpe.ByteCodec.load(bpe.vocabulary("byte_bpe_50k.tiktoken")), random.Random(5)
     make = lambda n: "".join(rng.choices(["a", "b", " ", "  ", "\n", "'ll", "1", "é", "word", "!!", "the "], k=n))
