@@ -4,7 +4,8 @@ Records are written as gzip members of their own.  Pages with equal payloads are
 stored once; the others become revisit records that refer to it.  The reader
 checks every member and record.  Where a check fails, it looks for the next
 place at which a valid member or a version line begins, goes on from there, and
-reports the bytes between as a gap.
+reports the bytes between as a gap.  It does so within the content of members
+too, and takes the records that a broken member gives before its error.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -96,15 +98,34 @@ def write_archives(
     members.write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path)
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member at ``at`` and where it ends; zlib.error or EOFError if it isn't whole."""
-    unpack, out = zlib.decompressobj(31), []
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``at``, where it ends, and its problem: if it has one, what comes before that."""
+    unpack, out, step = zlib.decompressobj(31), [], 65536
+    start, problem = at, None
     while not unpack.eof:
         if at >= len(data):
-            raise EOFError("member is cut off")
-        out.append(unpack.decompress(data[at : at + 65536]))
-        at += 65536
-    return b"".join(out), min(at, len(data)) - len(unpack.unused_data)
+            return b"".join(out), len(data), problem or "member is cut off"
+        try:
+            out.append(unpack.decompress(data[at : at + step]))
+            at += step
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(out), at, str(error)
+            # A failed call gives nothing, so the bytes of this one are taken singly, from the state before it.
+            unpack, step, problem = zlib.decompressobj(31), 1, str(error)
+            for k in range(start, at, 65536):
+                unpack.decompress(data[k : k + 65536])
+    return b"".join(out), min(at, len(data)) - len(unpack.unused_data), None
+
+
+def _differs(digest: str, payload: bytes) -> bool:
+    """Whether ``digest``, as in ``sha1:...``, isn't the payload's; an unknown algorithm can't tell."""
+    algorithm, _, value = digest.partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return False
+    own = hashlib.new(algorithm, payload, usedforsecurity=False).digest()
+    return value.lower().rstrip("=") not in (own.hex(), base64.b32encode(own).decode().lower().rstrip("="))
 
 
 def _parse(data: bytes, at: int) -> tuple[dict, int]:
@@ -121,49 +142,79 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
         raise ValueError("record is cut off or longer than its content length")
     block = data[start:end]
     http, _, payload = block.partition(b"\r\n\r\n") if "application/http" in head.get("content-type", "") else (b"", b"", block)
-    digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    digest = head.get("warc-payload-digest", "")
     size = len(payload)
     if head.get("warc-type") == "revisit":
         told = re.search(rb"(?im)^content-length:\s*(\d+)", http)
         size, payload = int(told[1]) if told else None, None
-    elif digest and digest != _digest(payload):
+    elif _differs(digest, payload):
         raise ValueError("payload differs from its digest")
     name = lambda x: x.strip("<>") if x else None
     return {
         "type": head.get("warc-type"), "record_id": name(head.get("warc-record-id")),
         "refers_to": name(head.get("warc-refers-to")), "uri": head.get("warc-target-uri"),
-        "payload_digest": digest, "payload_bytes": size, "payload": payload,
+        "payload_digest": digest.removeprefix("sha1:") or None, "payload_bytes": size, "payload": payload,
     }, end + 4
 
 
+def _content(data: bytes) -> Iterator[dict]:
+    """Every valid record of a member's content, and a row of type ``gap`` for each range between them."""
+    at, problem = 0, None
+    while at < len(data):
+        try:
+            record, end = _parse(data, at)
+        except ValueError as error:
+            problem = problem or str(error)
+            following = data.find(b"WARC/1.", at + 1)
+            at = following if following >= 0 else len(data)
+            continue
+        if problem:
+            yield {"type": "gap", "problem": problem}
+            problem = None
+        yield record
+        at = end
+    if problem:
+        yield {"type": "gap", "problem": problem}
+
+
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every valid record of an archive, compressed by member or not, and a row of type ``gap`` for all other bytes."""
+    """Every valid record of an archive, compressed by member or not, and a row of type ``gap`` for all other bytes.
+
+    Records and gaps in the content of a member have the member's offset and length.
+    Records from a broken member carry its problem, and a gap from its start follows them.
+    """
     at, bad, problem = 0, None, None
     start = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
     while at < len(data):
-        found = []
-        try:
-            if data.startswith(b"\x1f\x8b", at):
-                content, end = _member(data, at)
-                inner = 0
-                while inner < len(content):
-                    record, inner = _parse(content, inner)
-                    found.append(record)
-            else:
+        broken, further = None, at + 1
+        if data.startswith(b"\x1f\x8b", at):
+            content, end, broken = _member(data, at)
+            rows = _content(content)
+        else:
+            try:
                 record, end = _parse(data, at)
-                found.append(record)
-        except (ValueError, EOFError, zlib.error) as error:
-            if bad is None:
-                bad, problem = at, str(error)
-            following = start.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if bad is not None:
+                rows = iter([record])
+            except ValueError as error:
+                rows, end, broken = iter([]), at, str(error)
+        ahead = list(islice(rows, 2))  # a gap and a record, if there is a record
+        valid = any(r["type"] != "gap" for r in ahead)
+        if bad is not None and (valid or not (broken or ahead)):
             yield {"offset": bad, "length": at - bad, "type": "gap", "problem": problem}
             bad = None
-        for record in found:
-            yield {"offset": at, "length": end - at, **record}
-        at = end
+        if valid:
+            for row in chain(ahead, rows):
+                if not broken:
+                    yield {"offset": at, "length": end - at, **row}
+                elif row["type"] != "gap":
+                    yield {"offset": at, "length": end - at, **row, "problem": broken}
+        if valid or not broken:
+            further = end
+        if broken or (ahead and not valid):
+            if bad is None:
+                bad, problem = at, broken or ahead[0]["problem"]
+            following = start.search(data, further)
+            further = following.start() if following else len(data)
+        at = further
     if bad is not None:
         yield {"offset": bad, "length": len(data) - bad, "type": "gap", "problem": problem}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import random
 import re
 import zlib
@@ -112,6 +114,25 @@ def test_archives_round_trip_and_salvage(spark):
     assert sum(r["length"] for r in rows) == len(data)
 
 
+def test_archives_salvage_within_members():
+    # Records damaged on purpose, all in one member.
+    rng = np.random.default_rng(1)
+    plain = [zlib.decompress(warc._record(k, "u", rng.bytes(3000), None, "2020-01-01T00:00:00Z") + b"\0", 31) for k in range(4)]
+    sha256 = plain[3].replace(re.search(rb"sha1:\w+", plain[3])[0], b"sha256:" + hashlib.sha256(plain[3][-3004:-4]).hexdigest().encode())
+    names = lambda data: [r.get("record_id", r["type"]) for r in warc.salvage(data)]
+    ids = [f"urn:page:{k}" for k in range(4)]
+    bad = plain[1][:-100] + b"?" * 96 + plain[1][-4:]
+    member = gzip.compress(plain[0] + bad + plain[2] + sha256)
+    assert names(member) == [ids[0], "gap", ids[2], ids[3]]
+    assert names(gzip.compress(sha256.replace(b"sha256:", b"sha256:0"))) == ["gap"]
+    assert names(gzip.compress(sha256.replace(b"sha256:", b"other:"))) == [ids[3]]
+    whole = gzip.compress(b"".join(plain))
+    assert names(whole[:-1500]) == [*ids[:3], "gap"]
+    broken = whole[:-8] + b"\0" * 8  # all of it unpacks, but its checksum is wrong
+    assert names(broken + member) == [*ids, "gap", ids[0], "gap", ids[2], ids[3]]
+    assert [r["length"] for r in warc.salvage(broken + member) if r["type"] == "gap"] == [len(broken), len(member)]
+
+
 def test_token_codes_give_any_token():
     ids = np.random.default_rng(2).choice([3, 255, 256, 65535, 65536, 2**31], 3000).astype(np.uint32)
     codes = token_files.Codes(token_files.pack(ids))
