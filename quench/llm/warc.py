@@ -130,8 +130,8 @@ def _differs(digest: str, payload: bytes) -> bool:
 
 def _parse(data: bytes, at: int) -> tuple[dict, int]:
     """The record at ``at`` and where it ends; ValueError if a check fails."""
-    stop = data.find(b"\r\n\r\n", at, at + 65536)
-    if not data.startswith(b"WARC/1.", at) or stop < 0:
+    stop = data.find(b"\r\n\r\n", at) if data.startswith(b"WARC/1.", at) else -1
+    if stop < 0:
         raise ValueError("no record header")
     lines = data[at:stop].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}

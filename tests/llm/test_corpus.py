@@ -133,6 +133,11 @@ def test_archives_salvage_within_members():
     assert [r["length"] for r in warc.salvage(broken + member) if r["type"] == "gap"] == [len(broken), len(member)]
 
 
+def test_archives_hold_long_addresses():
+    uri = "data:text/plain," + "x" * 100_000
+    assert [r.get("uri") for r in warc.salvage(warc._record(1, uri, b"page", None, "2020-01-01T00:00:00Z") + b"\0")] == [uri]
+
+
 def test_token_codes_give_any_token():
     ids = np.random.default_rng(2).choice([3, 255, 256, 65535, 65536, 2**31], 3000).astype(np.uint32)
     codes = token_files.Codes(token_files.pack(ids))
