@@ -74,7 +74,7 @@ class LanguageModel:
         order = np.argsort(-counts, kind="stable")
         begins, counts = found.stops[:-1][order], counts[order]
         live = np.searchsorted(-counts, -np.arange(counts[0]), "left")  # texts with more than k words
-        back = np.empty((n, len(self.languages)), np.int8)
+        back = np.empty((n, len(self.languages)), np.int16)
         total = scores[begins[: live[0]]]
         ends = np.empty(live[0], np.int64)
         own = np.arange(len(self.languages))

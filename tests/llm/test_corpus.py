@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -170,6 +171,14 @@ def test_languages_and_mixed_text(spark):
     assert [s.lang for s in found[2].spans] == ["ab", "vz"]
 
 
+def test_languages_beyond_a_byte():
+    counts = np.zeros((200, language.BUCKETS))
+    _, _, bucket, _ = language._features(pa.array(["some words of the last one"]))
+    counts[199, bucket] = 1000
+    model = language.LanguageModel([f"l{k}" for k in range(200)], counts, np.ones(200, np.int64))
+    assert model.label(pa.array(["some words of the last one"]))[1].tolist() == [199] * 6
+
+
 def test_licences_by_line(spark):
     rows = [(1, "Some text.\nreleased under THE MIT license\nmore text"), (2, "The MIT licence is short."), (3, None), (4, "")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
