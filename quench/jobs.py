@@ -208,12 +208,10 @@ def energy_drink_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return Mart(spark, folder).energy_monthly
 
 
-def employee_gender_age_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    from quench.sources.workbook import staff_from_table
-
-    m = Mart(spark, folder)
-    s = m.src
-    staff = dimensions.employee_dimension(staff_from_table(s.employees))
+def employee_gender_age_revenue(spark: SparkSession, folder: str, staff: DataFrame | None = None) -> DataFrame:
+    """``staff`` is what :func:`quench.sources.workbook.read_staff` returns; by default the folder's staff table."""
+    s = Sources(spark, folder)
+    staff = dimensions.employee_dimension(s.employees if staff is None else staff)
     return revenue.employee_gender_age_revenue(s.billing, s.billing_detail, s.prices, staff)
 
 
@@ -482,3 +480,55 @@ def price_per_liter_by_region_month(spark: SparkSession, folder: str) -> DataFra
     m = Mart(spark, folder)
     s = m.src
     return revenue.price_per_liter_by_region_month(s.billing, s.billing_detail, s.prices, m.products)
+
+
+def calendar_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.calendar_daily_sales(Mart(spark, folder).daily_fact)
+
+
+def geography_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    m = Mart(spark, folder)
+    return reports.geography_sales_rollup(m.enriched, m.src.branches, m.src.regions)
+
+
+def drink_liters_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import analytics
+
+    return analytics.drink_liters_forecast(Mart(spark, folder).enriched)
+
+
+def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return customers.customer_value_segments(customers.customer_purchases(s.billing, s.billing_detail, s.prices))
+
+
+def mart_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import audit
+
+    m = Mart(spark, folder)
+    s = m.src
+    return audit.mart_line_audit(s.billing, s.billing_detail, s.prices, m.products, m.customers_full, m.employees)
+
+
+def corrected_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import mart
+    from quench.session import new_work_folder
+
+    return mart.build_corrected_fact(Sources(spark, folder), new_work_folder(spark, "corrected-fact"))
+
+
+def invoice_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    from quench.plans import corrections
+    from quench.session import new_work_folder
+
+    s = Sources(spark, folder)
+    table = corrections.store_lines(s.billing_detail, new_work_folder(spark, "invoice-lines"))
+    return corrections.merge_line_changes(table, s.line_changes)
+
+
+def business_report_run(spark: SparkSession, folder: str, staff: DataFrame | None = None) -> DataFrame:
+    from quench.plans import publish
+    from quench.session import new_work_folder
+
+    s = Sources(spark, folder)
+    return publish.publish_reports(s, s.employees if staff is None else staff, new_work_folder(spark, "business-reports"))

@@ -155,5 +155,25 @@ def least_squares_two(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     )
 
 
+def seasonal_trend(series: DataFrame, groups: list[str], level: str, time: str, value: str) -> DataFrame:
+    """Ordinary least squares of ``value`` per group: one free level for each value of ``level``, and one slope in ``time``.
+
+    Taking each level's means from its rows leaves a fit through the origin, so
+    the slope follows from sums, which Spark adds up in parts.  Returns one row per
+    group and level: ``groups``, ``level``, ``_time`` and ``_value`` (means of the
+    level) and ``_slope``; the model's value at t is ``_value + _slope * (t - _time)``.
+    The slope is null where no level has two times.
+    """
+    t, y = F.col(time).cast("double"), F.col(value).cast("double")
+    levels = series.groupBy(*groups, level).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(t).alias("_time"), F.avg(y).alias("_value"),
+        F.var_pop(t).alias("_tt"), F.covar_pop(t, y).alias("_ty"),
+    )
+    slopes = levels.groupBy(*groups).agg(
+        F.try_divide(F.sum(F.col("_n") * F.col("_ty")), F.sum(F.col("_n") * F.col("_tt"))).alias("_slope")
+    )
+    return levels.join(slopes, groups).select(*groups, level, "_time", "_value", "_slope")
+
+
 def share(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, part / whole)

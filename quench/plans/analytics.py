@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quench.operators.stats import chi_square_independence, least_squares_two
+from quench.functions.aggregates import total_liters
+from quench.operators.stats import chi_square_independence, least_squares_two, seasonal_trend
 from quench.plans.reports import AGE_BANDS, UNKNOWN_BAND, with_age_band
 from quench.session import new_work_folder
 
@@ -123,3 +124,43 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.avg((F.col("age_band") == F.col("predicted_band")).cast("double")).alias("accuracy"),
     ).withColumn("baseline_accuracy", baseline)
+
+
+def drink_liters_forecast(enriched: DataFrame, first_year: int = 2004, forecast_year: int = 2009) -> DataFrame:
+    """Liters of each drink type per month of ``forecast_year``, forecast from the years before, beside those sold.
+
+    The model has a level for each calendar month and one trend over all months
+    from January of ``first_year``; months without sales count as 0 liters.  Drink
+    types without a sale in the training years have no forecast.
+    """
+    years = forecast_year - first_year
+    number = (F.year("date") - first_year) * 12 + F.month("date") - 1
+    monthly = enriched.where("detail is not null").groupBy("detail", number.alias("month")).agg(
+        total_liters(F.col("liters_sold")).alias("liters")
+    ).where(F.col("month").between(0, 12 * years + 11))
+    drinks = monthly.where(F.col("month") < 12 * years).select("detail").distinct()
+    months = F.explode(F.sequence(F.lit(0), F.lit(12 * years + 11)))
+    series = drinks.select("detail", months.alias("month")).join(monthly, ["detail", "month"], "left").fillna(0.0, ["liters"])
+    series = series.withColumn("season", F.col("month") % 12)
+    model = seasonal_trend(series.where(F.col("month") < 12 * years), ["detail"], "season", "month", "liters")
+    ahead = series.where(F.col("month") >= 12 * years).join(model, ["detail", "season"])
+    return ahead.select(
+        "detail",
+        F.format_string(f"{forecast_year}-%02d", F.col("season") + 1).alias("year_month"),
+        "liters",
+        (F.col("_value") + F.col("_slope") * (F.col("month") - F.col("_time"))).alias("forecast"),
+    )
+
+
+# With all 60 months present, the slope is a weighted sum of them, and January of 2009 lies 36 months after the mean January.
+DRINK_LITERS_FORECAST_SQL = """
+WITH monthly AS (
+  SELECT detail, year(date) AS y, month(date) AS m, coalesce(sum(liters_sold), 0) AS liters
+  FROM sales_enriched WHERE detail IS NOT NULL AND year(date) BETWEEN 2004 AND 2009 GROUP BY ALL),
+slopes AS (SELECT detail, sum((y - 2006) * liters) / 1440 AS slope FROM monthly WHERE y < 2009 GROUP BY detail)
+SELECT s.detail, strftime(make_date(2009, CAST(n.m AS INTEGER), 1), '%Y-%m') AS year_month,
+       CAST(coalesce(sum(CASE WHEN l.y = 2009 THEN l.liters END), 0) AS DOUBLE) AS liters,
+       coalesce(sum(CASE WHEN l.y < 2009 THEN l.liters END), 0) / 5 + 36 * s.slope AS forecast
+FROM slopes s JOIN range(1, 13) n(m) ON true LEFT JOIN monthly l ON l.detail = s.detail AND l.m = n.m
+GROUP BY s.detail, n.m, s.slope
+"""

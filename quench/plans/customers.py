@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quench.functions.aggregates import total_liters, total_units
+from quench.functions.aggregates import total_liters, total_money, total_units
 from quench.functions.dates import CALENDAR_END, CALENDAR_START, date_literal, year_month
+from quench.operators.asof import price_ranges, with_price_in_effect
+from quench.operators.joins import fact_join
+from quench.operators.ordered import with_rows_below
 from quench.operators.pairs import frequent_pairs
+from quench.plans.revenue import INVOICE_TOTALS_SQL
+from quench.session import ensure_checkpoint_dir
 
 # Log2 of the HLL sketch's bucket count: relative standard error about 0.8%,
 # and small groups are counted exactly by the sketch's list mode.
@@ -291,3 +296,62 @@ JOIN (SELECT DISTINCT CUSTOMER_ID, 'Retail' AS customer_type FROM customers_reta
       UNION ALL SELECT DISTINCT CUSTOMER_ID, 'Wholesale' FROM customers_wholesale) t USING (CUSTOMER_ID)
 GROUP BY ALL
 """
+
+
+def customer_purchases(billing: DataFrame, billing_detail: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per customer with a dated invoice that has lines: last purchase, invoices, and revenue at the price in effect."""
+    day = F.col("DATE").cast("date")
+    headers = billing.where(
+        F.col("CUSTOMER_ID").isNotNull() & (day >= date_literal(CALENDAR_START)) & (day <= date_literal(CALENDAR_END))
+    ).dropDuplicates(["BILLING_ID"])
+    headers = headers.select(F.col("BILLING_ID").alias("billing_id"), F.col("CUSTOMER_ID").alias("customer_id"), day.alias("date"))
+    lines = billing_detail.select(
+        F.col("BILLING_ID").alias("billing_id"), F.col("PRODUCT_ID").alias("product_id"), F.col("QUANTITY").alias("quantity")
+    )
+    sold = with_price_in_effect(
+        fact_join(lines, headers, "billing_id"), price_ranges(prices), how="left", spread_by="billing_id"
+    )
+    invoices = sold.groupBy("billing_id", "customer_id", "date").agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue"))
+    return invoices.groupBy("customer_id").agg(
+        F.max("date").alias("last_purchase"),
+        F.count(F.lit(1)).alias("invoices"),
+        total_money(F.col("revenue")).alias("revenue"),
+    )
+
+
+def customer_value_segments(purchases: DataFrame, scores: int = 5) -> DataFrame:
+    """Scores from 1 to ``scores`` for how recently, how often and for how much each customer buys.
+
+    A score is 1 plus the whole part of ``scores`` times the share of customers
+    with a strictly lower value, so equal values have equal scores.  Ranks are
+    exact and come from counts per distinct value (see
+    :func:`quench.operators.ordered.with_rows_below`), never from an ordering
+    of all customers in one task.
+    """
+    ensure_checkpoint_dir(purchases.sparkSession)
+    values = {
+        "recency_score": F.datediff("last_purchase", date_literal(CALENDAR_START)).cast("bigint"),
+        "frequency_score": F.col("invoices"),
+        "value_score": (F.col("revenue") * 100).cast("bigint"),
+    }
+    scored = purchases.withColumns({f"_{name}": value for name, value in values.items()}).checkpoint()
+    customers = max(scored.count(), 1)
+    for name in values:
+        scored = with_rows_below(scored, f"_{name}", f"_below_{name}", "customer_id")
+        scored = scored.withColumn(name, (F.expr(f"_below_{name} * {scores} div {customers}") + 1).cast("int"))
+    return scored.select("customer_id", "last_purchase", "invoices", "revenue", *values)
+
+
+CUSTOMER_VALUE_SEGMENTS_SQL = f"""
+WITH customers AS (
+  SELECT h.CUSTOMER_ID AS customer_id, CAST(max(t.date) AS DATE) AS last_purchase, CAST(count(*) AS BIGINT) AS invoices,
+         CAST(coalesce(sum(t.revenue), 0) AS DECIMAL(38,2)) AS revenue
+  FROM ({INVOICE_TOTALS_SQL}) t JOIN (SELECT DISTINCT BILLING_ID, CUSTOMER_ID FROM billing) h ON h.BILLING_ID = t.billing_id
+  WHERE h.CUSTOMER_ID IS NOT NULL AND CAST(t.date AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2009-12-31'
+  GROUP BY h.CUSTOMER_ID)
+SELECT customer_id, last_purchase, invoices, revenue,
+       CAST(1 + (rank() OVER (ORDER BY last_purchase) - 1) * 5 // (SELECT count(*) FROM customers) AS INTEGER) AS recency_score,
+       CAST(1 + (rank() OVER (ORDER BY invoices) - 1) * 5 // (SELECT count(*) FROM customers) AS INTEGER) AS frequency_score,
+       CAST(1 + (rank() OVER (ORDER BY revenue) - 1) * 5 // (SELECT count(*) FROM customers) AS INTEGER) AS value_score
+FROM customers
+"""

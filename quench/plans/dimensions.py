@@ -15,6 +15,18 @@ from quench.functions.text import rstrip
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+def _cleaned_catalog(products: DataFrame) -> DataFrame:
+    trimmed_id = rstrip(F.col("product_id"))
+    cleaned = products.select(
+        F.when(trimmed_id.rlike(INTEGER_PATTERN), trimmed_id.try_cast("bigint")).alias("product_id"),
+        rstrip(F.col("detail")).alias("detail"),
+        container(F.col("package")).alias("package"),
+        liters_per_unit(F.col("package")).alias("litter"),
+        F.col("product_id").alias("raw_id"),
+    )
+    return cleaned.where(F.col("product_id").isNotNull())
+
+
 def product_dimension(products: DataFrame) -> DataFrame:
     """Clean the catalog: numeric id, trimmed drink type, container kind, liters per unit.
 
@@ -24,18 +36,21 @@ def product_dimension(products: DataFrame) -> DataFrame:
     container kind and ``litter`` the liters per unit, both read from the raw
     package text.
     """
-    trimmed_id = rstrip(F.col("product_id"))
-    cleaned = products.select(
-        F.when(trimmed_id.rlike(INTEGER_PATTERN), trimmed_id.try_cast("bigint")).alias("product_id"),
-        rstrip(F.col("detail")).alias("detail"),
-        container(F.col("package")).alias("package"),
-        liters_per_unit(F.col("package")).alias("litter"),
-    )
-    return cleaned.where(F.col("product_id").isNotNull())
+    return _cleaned_catalog(products).drop("raw_id")
 
 
-PRODUCT_DIMENSION_SQL = r"""
-SELECT TRY_CAST(t.pid AS BIGINT) AS product_id,
+def product_lookup(products: DataFrame) -> DataFrame:
+    """One row per product id, so that a lookup never multiplies a sale: drink type and liters per unit.
+
+    If catalog rows of one id differ, the one whose raw id text comes first by code point counts.
+    """
+    first = F.min_by(F.struct("detail", "litter"), "raw_id")
+    rows = _cleaned_catalog(products).groupBy("product_id").agg(first.alias("_row"))
+    return rows.select("product_id", "_row.detail", "_row.litter")
+
+
+CATALOG_ROWS_SQL = r"""
+SELECT t.raw_id, TRY_CAST(t.pid AS BIGINT) AS product_id,
        regexp_replace(t.detail, '[\p{Z}\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}]+$', '') AS detail,
        CASE WHEN t.package IS NULL THEN NULL
             WHEN contains(t.package, 'can') THEN 'Can' ELSE 'Bottle' END AS package,
@@ -43,11 +58,14 @@ SELECT TRY_CAST(t.pid AS BIGINT) AS product_id,
             WHEN string_split(t.package, ' ')[2] = 'Liter' THEN CAST(string_split(t.package, ' ')[1] AS DOUBLE)
             WHEN string_split(t.package, ' ')[2] = 'cm3' THEN CAST(string_split(t.package, ' ')[1] AS DOUBLE) / 1000.0
        END AS litter
-FROM (SELECT regexp_replace(product_id, '[\p{Z}\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}]+$', '') AS pid, detail, package
+FROM (SELECT product_id AS raw_id, detail, package,
+             regexp_replace(product_id, '[\p{Z}\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}]+$', '') AS pid
       FROM products) t
 WHERE regexp_full_match(t.pid, '[+-]?[0-9]+') AND TRY_CAST(t.pid AS BIGINT) IS NOT NULL
 """
 
+PRODUCT_DIMENSION_SQL = "SELECT product_id, detail, package, litter FROM catalog_rows"
+
 
 def customer_dimension_full(retail: DataFrame, wholesale: DataFrame) -> DataFrame:
     """Union both customer files by column name, tagged 'Retail' or 'Wholesale'.

@@ -2,7 +2,7 @@
 
 Each query's reference SQL is its own statement over views named like the raw
 tables (billing, billing_detail, prices, products, customers_retail,
-customers_wholesale, employees, regions), preceded by the shared building
+customers_wholesale, employees, regions, branches, line_changes), preceded by the shared building
 blocks below as common table expressions.  The statements state what the
 queries return; the Spark plans compute the same rows by other means.
 """
@@ -13,6 +13,7 @@ from quench.plans import dimensions, facts, reports, revenue
 from quench.plans.sqltext import compose
 
 BUILDING_BLOCKS: list[tuple[str, str]] = [
+    ("catalog_rows", dimensions.CATALOG_ROWS_SQL),
     ("product_dimension", dimensions.PRODUCT_DIMENSION_SQL),
     ("customer_dimension_full", dimensions.CUSTOMER_DIMENSION_FULL_SQL),
     ("customer_birth_dates", facts.CUSTOMER_BIRTH_DATES_SQL),

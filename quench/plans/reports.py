@@ -10,17 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quench.functions.aggregates import total_liters
+from quench.functions.aggregates import LITERS_DECIMAL, total_liters, total_units
 from quench.functions.dates import year_month
+from quench.functions.text import strip
 from quench.operators.grouping import grouped_totals
 from quench.plans.dimensions import calendar_dimension
 
 ENERGY_DRINK = "Energy drink"
 
 
-def region_ranking_report(enriched: DataFrame) -> DataFrame:
-    """Units and liters sold per invoice region (exact text; null regions left out)."""
-    return grouped_totals(enriched, ["region"], units=["quantity"], liters=["liters_sold"])
+def region_ranking_report(enriched: DataFrame, order_by: str | None = None, rows: int | None = None) -> DataFrame:
+    """Units and liters sold per invoice region (exact text; null regions left out).
+
+    ``order_by`` ('quantity' or 'liters_sold') puts the highest first, equal ones
+    by region, and ``rows`` keeps only so many; by default all rows come in any order.
+    """
+    report = grouped_totals(enriched, ["region"], units=["quantity"], liters=["liters_sold"])
+    if order_by is not None:
+        report = report.orderBy(F.col(order_by).desc(), "region")
+    return report if rows is None else report.limit(rows)
 
 
 REGION_RANKING_REPORT_SQL = """
@@ -441,3 +449,84 @@ SELECT detail, strftime(date, '%Y-%m') AS year_month, CAST(coalesce(sum(quantity
 FROM sales_enriched WHERE detail IS NOT NULL AND date IS NOT NULL
 GROUP BY detail, strftime(date, '%Y-%m')
 """
+
+
+def calendar_daily_sales(daily_fact: DataFrame) -> DataFrame:
+    """Every calendar day with its calendar parts, units, liters and invoices; 0 on quiet days.
+
+    Sales are summed per day first, so the join meets one row per day.  Sales
+    without a date or outside the calendar find no day and are left out.
+    """
+    daily = grouped_totals(
+        daily_fact, ["date"], units=["quantity"], liters=["liters_sold"],
+        extra=[F.countDistinct("billing_id").alias("invoices")],
+    )
+    calendar = calendar_dimension(daily_fact.sparkSession)
+    return calendar.join(daily, "date", "left").fillna(0, ["quantity", "liters_sold", "invoices"])
+
+
+CALENDAR_DAILY_SALES_SQL = """
+SELECT c.*, CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(f.liters_sold), 0) AS DOUBLE) AS liters_sold, CAST(count(DISTINCT f.billing_id) AS BIGINT) AS invoices
+FROM calendar_dimension c LEFT JOIN daily_sales_fact f ON f.date = c.date
+GROUP BY ALL
+"""
+
+
+#: Zones from the widest to the narrowest; each level's zones lie within those of the one before.
+ZONES = ["region", "state", "city"]
+
+
+def branch_places(branches: DataFrame, regions: DataFrame) -> DataFrame:
+    """Region, state and city of every branch whose city code is in the geography list, without white space around."""
+    places = regions.dropDuplicates(["id"]).select("id", *(strip(F.col(z)).alias(z) for z in ZONES))
+    located = branches.select(F.col("BRANCH_ID").alias("branch_id"), F.col("CITY_ID").alias("id"))
+    return located.join(places, "id").drop("id")
+
+
+def geography_sales_rollup(enriched: DataFrame, branches: DataFrame, regions: DataFrame) -> DataFrame:
+    """Units and liters per sale month and zone of the geography list, ranked by liters within the parent zone.
+
+    Sales are summed per branch and month before they meet the geography, and
+    grouping sets then build the three levels.  Liters stay decimals until they
+    are ranked, so ties are exact; tied zones share a rank and the next is skipped.
+    Branches without a place are left out.
+    """
+    monthly = enriched.where(F.col("date").isNotNull()).groupBy("branch_id", year_month(F.col("date")).alias("year_month"))
+    sold = monthly.agg(F.sum("quantity").alias("quantity"), F.sum(F.col("liters_sold").cast(LITERS_DECIMAL)).alias("liters"))
+    placed = sold.join(branch_places(branches, regions), "branch_id")
+    levels = [["year_month", *ZONES[: k + 1]] for k in range(len(ZONES))]
+    zones = placed.groupingSets(levels, "year_month", *ZONES).agg(
+        total_units(F.col("quantity")).alias("quantity"),
+        F.coalesce(F.sum("liters"), F.lit(0)).alias("liters"),
+        F.grouping_id("year_month", *ZONES).alias("_missing"),
+    )
+    level = F.when(F.col("_missing") == 3, "region").when(F.col("_missing") == 1, "state").otherwise("city")
+    parents = [F.when(level != zone, F.col(zone)) for zone in ZONES[:-1]]  # the zones above the row's own
+    within = Window.partitionBy("year_month", "_missing", *parents).orderBy(F.col("liters").desc())
+    return zones.select(
+        "year_month", level.alias("level"), *ZONES, "quantity", F.col("liters").cast("double").alias("liters_sold"),
+        F.rank().over(within).alias("rank"),
+    )
+
+
+GEOGRAPHY_SALES_ROLLUP_SQL = r"""
+WITH placed AS (
+  SELECT strftime(s.date, '%Y-%m') AS year_month, trim(r.region, chr(32) || chr(9)) AS region,
+         trim(r.state, chr(32) || chr(9)) AS state, trim(r.city, chr(32) || chr(9)) AS city,
+         s.quantity, CAST(s.liters_sold AS DECIMAL(38,6)) AS liters
+  FROM sales_enriched s JOIN branches b ON b.BRANCH_ID = s.branch_id
+  JOIN (SELECT DISTINCT * FROM regions) r ON r.id = b.CITY_ID
+  WHERE s.date IS NOT NULL),
+zones AS (
+  SELECT year_month, 'region' AS level, region, NULL AS state, NULL AS city, sum(quantity) AS q, sum(liters) AS l
+  FROM placed GROUP BY year_month, region
+  UNION ALL SELECT year_month, 'state', region, state, NULL, sum(quantity), sum(liters) FROM placed GROUP BY year_month, region, state
+  UNION ALL SELECT year_month, 'city', region, state, city, sum(quantity), sum(liters) FROM placed GROUP BY year_month, region, state, city)
+SELECT z.year_month, z.level, z.region, z.state, z.city, CAST(coalesce(z.q, 0) AS BIGINT) AS quantity,
+       CAST(coalesce(z.l, 0) AS DOUBLE) AS liters_sold,
+       CAST(1 + (SELECT count(*) FROM zones o WHERE o.year_month = z.year_month AND o.level = z.level
+            AND (z.level = 'region' OR o.region = z.region) AND (z.level <> 'city' OR o.state = z.state)
+            AND coalesce(o.l, 0) > coalesce(z.l, 0)) AS INTEGER) AS rank
+FROM zones z
+"""

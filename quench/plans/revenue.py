@@ -66,8 +66,12 @@ def units_sold(
 
     ``lines`` replaces the lines of ``billing_detail``, where a report needs only some.
     """
-    sold = fact_join(_lines(billing_detail) if lines is None else lines, _headers(billing), "billing_id")
-    return sold.groupBy(*keys, "product_id").agg(
+    return units_of(fact_join(_lines(billing_detail) if lines is None else lines, _headers(billing), "billing_id"), keys)
+
+
+def units_of(sales: DataFrame, keys: list[str | Column]) -> DataFrame:
+    """:func:`units_sold` of lines that already carry their invoice's columns."""
+    return sales.groupBy(*keys, "product_id").agg(
         F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")
     )
 
@@ -95,12 +99,19 @@ def energy_drink_monthly_revenue(
     The fan-out of a line adds up to quantity x (sum of the product's prices) x
     (the product's catalog rows of that drink type).
     """
-    factor = catalog_rows(products, drink).join(price_totals(prices), "product_id")
-    month = year_month(F.col("date")).alias("year_month")
     lines = _of_drink(billing_detail, products, drink)
-    sold = units_sold(billing, billing_detail, [month], lines).join(factor, "product_id")
+    month = year_month(F.col("date")).alias("year_month")
+    return monthly_drink_revenue(units_sold(billing, billing_detail, [month], lines), prices, products, drink)
+
+
+def monthly_drink_revenue(
+    sold: DataFrame, prices: DataFrame, products: DataFrame, drink: str = ENERGY_DRINK
+) -> DataFrame:
+    """:func:`energy_drink_monthly_revenue` from units per ``year_month`` and product; other drinks' drop out."""
+    factor = catalog_rows(products, drink).join(price_totals(prices), "product_id")
     revenue = F.col("quantity") * F.col("price_sum") * F.col("catalog_rows")
-    return grouped_totals(sold, ["year_month"], extra=[total_money(revenue).alias("quantity_X_price")])
+    priced = sold.join(factor, "product_id")
+    return grouped_totals(priced, ["year_month"], extra=[total_money(revenue).alias("quantity_X_price")])
 
 
 ENERGY_DRINK_MONTHLY_REVENUE_SQL = """
@@ -115,9 +126,13 @@ def employee_gender_age_revenue(
     billing: DataFrame, billing_detail: DataFrame, prices: DataFrame, employees: DataFrame
 ) -> DataFrame:
     """Revenue per employee gender and age, every price row counted and no catalog join."""
-    sold = units_sold(billing, billing_detail, ["employee_id"]).join(price_totals(prices), "product_id")
+    return staff_revenue(units_sold(billing, billing_detail, ["employee_id"]), prices, employees)
+
+
+def staff_revenue(sold: DataFrame, prices: DataFrame, employees: DataFrame) -> DataFrame:
+    """:func:`employee_gender_age_revenue` from units per ``employee_id`` and product."""
     staff = employees.select("employee_id", "gender", "age")
-    joined = sold.join(staff, "employee_id")
+    joined = sold.join(price_totals(prices), "product_id").join(staff, "employee_id")
     revenue = F.col("quantity") * F.col("price_sum")
     return grouped_totals(joined, ["gender", "age"], extra=[total_money(revenue).alias("quantity_X_price")])
 

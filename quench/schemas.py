@@ -88,6 +88,21 @@ REGIONS = T.StructType([T.StructField(name, T.StringType()) for name in REGION_C
 # The product catalog's supplied column names.
 PRODUCT_COLUMNS = ["product_id", "detail", "package"]
 
+BRANCHES = T.StructType([T.StructField("BRANCH_ID", T.LongType()), T.StructField("CITY_ID", T.StringType())])
+
+# The log of corrected invoices: the greatest change number of a line decides.
+LINE_CHANGES = T.StructType(
+    [
+        T.StructField("CHANGE_ID", T.LongType()),
+        T.StructField("BILLING_ID", T.LongType()),
+        T.StructField("LINE_NO", T.LongType()),
+        T.StructField("DELETED", T.BooleanType()),
+        T.StructField("PRODUCT_ID", T.LongType()),
+        T.StructField("QUANTITY", T.LongType()),
+    ]
+)
+
+# The sources that every extract has.
 RAW = {
     "billing": BILLING,
     "billing_detail": BILLING_DETAIL,
@@ -98,3 +113,6 @@ RAW = {
     "employees": EMPLOYEES,
     "regions": REGIONS,
 }
+
+# All tables, with those that only some jobs read.
+TABLES = RAW | {"branches": BRANCHES, "line_changes": LINE_CHANGES}

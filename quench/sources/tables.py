@@ -11,12 +11,12 @@ from quench import schemas
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``folder/name.parquet`` with its declared schema."""
-    return spark.read.schema(schemas.RAW[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The eight raw tables of one extract, read lazily from a folder of parquet tables."""
+    """The raw tables of one extract, read lazily from a folder of parquet tables."""
 
     spark: SparkSession
     folder: str
@@ -55,3 +55,11 @@ class Sources:
     @property
     def regions(self) -> DataFrame:
         return self.table("regions")
+
+    @property
+    def branches(self) -> DataFrame:
+        return self.table("branches")
+
+    @property
+    def line_changes(self) -> DataFrame:
+        return self.table("line_changes")

@@ -17,6 +17,8 @@ RAW_TABLES = [
     "customers_wholesale",
     "employees",
     "regions",
+    "branches",
+    "line_changes",
 ]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quench import jobs
 from quench.operators.batches import BatchTable
+from quench.operators.stored import KeyedTable
 from quench.plans import mart, quality
 from quench.plans.reference import statement
 from quench.sources.tables import Sources
@@ -56,23 +57,22 @@ def test_partitioned_fact_overwrite_is_idempotent(spark, folder):
 
 
 def test_customer_merge_updates_inserts_and_keeps(spark):
-    path = f"{scratch()}/dim"
     cols = "customer_id bigint, customer_type string, full_name string"
     stored = spark.createDataFrame([(1, "Retail", "OLD"), (1, "Retail", "OLD"), (9, "Retail", "KEEP")], cols)
-    stored.write.parquet(path)
+    table = KeyedTable.create(stored, scratch(), "customer_id", range_rows=1)
     batch = spark.createDataFrame([(1, "Retail", "New"), (1, "Retail", "New"), (1, "Wholesale", "Shop")], cols)
-    once = [tuple(r) for r in mart.merge_customer_dimension(path, batch).orderBy("customer_id", "customer_type").collect()]
-    twice = [tuple(r) for r in mart.merge_customer_dimension(path, batch).orderBy("customer_id", "customer_type").collect()]
+    once = [tuple(r) for r in mart.merge_customer_dimension(table, batch).orderBy("customer_id", "customer_type").collect()]
+    twice = [tuple(r) for r in mart.merge_customer_dimension(table, batch).orderBy("customer_id", "customer_type").collect()]
     assert once == twice == [(1, "Retail", "New"), (1, "Wholesale", "Shop"), (9, "Retail", "KEEP")]
 
 
 def test_fact_upsert_replaces_whole_invoices(spark):
-    path = f"{scratch()}/fact"
     cols = "billing_id bigint, product_id bigint, quantity bigint"
-    spark.createDataFrame([(1, 10, 1), (1, 11, 1), (2, 10, 5)], cols).write.parquet(path)
+    stored = spark.createDataFrame([(1, 10, 1), (1, 11, 1), (2, 10, 5)], cols)
+    table = KeyedTable.create(stored, scratch(), "billing_id", range_rows=1)
     batch = spark.createDataFrame([(1, 12, 3), (3, 10, 1), (3, 10, 1)], cols)
-    mart.upsert_fact(path, batch)
-    result = sorted(tuple(r) for r in mart.upsert_fact(path, batch).collect())
+    mart.upsert_fact(table, batch)
+    result = sorted(tuple(r) for r in mart.upsert_fact(table, batch).collect())
     assert result == [(1, 12, 3), (2, 10, 5), (3, 10, 1), (3, 10, 1)]
 
 
@@ -94,6 +94,9 @@ def test_quarantine_matches_reference_and_splits_all_lines(spark, folder):
     assert_same_rows(quarantined, folder, statement(quality.RAW_EXTRACT_VALIDATION_SQL))
     accepted = spark.read.parquet(f"{out}/accepted_lines")
     assert accepted.count() + quarantined.count() == Sources(spark, folder).billing_detail.count()
+    built = spark.read.parquet(f"{out}/daily_sales_fact")
+    kept = jobs.daily_sales_fact(spark, folder).where("quantity is not null and date is not null")
+    assert same(built.select(*kept.columns), kept)
 
 
 def test_quarantine_on_odd_tables(spark):

@@ -12,7 +12,7 @@ from quench import jobs
 WRITING_OR_TRAINING = {
     "sales_mart_build", "sales_fact_partitioned_write", "raw_extract_validation",
     "streaming_invoice_dedup", "streaming_hourly_branch_invoices", "invoice_stream_ingest",
-    "age_group_from_drink_mix",
+    "age_group_from_drink_mix", "corrected_sales_fact", "invoice_line_corrections", "business_report_run",
 }
 
 LAZY_QUERIES = sorted(
