@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quench.llm import bpe, decontaminate, language, licenses, near_dup, quality, shards, token_files, warc
+from quench.llm import alignment, bpe, decontaminate, language, licenses, manifest, near_dup, quality, shards, token_files, warc
 from quench.llm.frames import read_table, shared_path
 
 
@@ -86,3 +86,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document, the best match first."""
     return licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document, with corpus-wide counts of linked pairs."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align(documents, bpe.vocabulary("byte_bpe_50k.tiktoken"), bpe.vocabulary("piece_bpe_32k.model"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in a hash tree over all of them, and whether a check of its row against the root holds.
+
+    The rows checked are the documents themselves, except that about one in seven claims a character more than it has.
+    """
+    documents = read_table(spark, folder, "documents")
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaf = manifest.row_digest(row)
+    claimed = F.when(tampered, manifest.row_digest([*row[:3], F.col("n_chars") + 1, row[4]])).otherwise(leaf)
+    proved = manifest.prove(documents.select("doc_id", "lang", leaf.alias("leaf"), claimed.alias("claimed")), "lang", "doc_id")
+    return proved.drop("lang").withColumn("verified", F.col("folded_root") == F.col("root"))
