@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quench.llm import alignment, bpe, decontaminate, language, licenses, manifest, near_dup, quality, shards, token_files, warc
+from quench.llm import alignment, bpe, classifier, decontaminate, language, licenses, manifest, near_dup, quality, shards, token_files, warc
 from quench.llm.frames import read_table, shared_path
 
 
@@ -106,3 +106,12 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     claimed = F.when(tampered, manifest.row_digest([*row[:3], F.col("n_chars") + 1, row[4]])).otherwise(leaf)
     proved = manifest.prove(documents.select("doc_id", "lang", leaf.alias("leaf"), claimed.alias("claimed")), "lang", "doc_id")
     return proved.drop("lang").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that every document is of good quality, by a network that never saw the held-out third."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    network = classifier.train(documents, read_table(spark, folder, "labels").where(~held_out), "quality")
+    scored = classifier.classify(documents, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
