@@ -57,7 +57,7 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_path(spark, "token-files")
     tokenizer = bpe.vocabulary("word_bpe_49k.json")
     token_files.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=1)
-    return token_files.checksums(token_files.read_documents(spark, path))
+    return token_files.checksums(spark, path)
 
 
 def byte_shards(spark: SparkSession, folder: str) -> DataFrame:

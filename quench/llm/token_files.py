@@ -8,8 +8,11 @@ places, so that a token's place on the next level is found in constant time.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,63 +20,110 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quench.llm.frames import slices, stored
 
 #: Tokens after which a file ends with the document.
 FILE_TOKENS = 1 << 20
-#: Words whose ids a worker remembers; with more, it forgets all and starts anew.
-REMEMBERED = 900_000
-#: Marks that end words, and the first letter beyond the Latin alphabets.
-MARKS, LATIN_END = frozenset(".,;:!?"), "\u0250"
+#: Bytes that the words remembered by a worker take; with more, it forgets the quarter that came last.
+REMEMBERED = 100 << 20
+#: Latin letters that stay one in lower case, and the ASCII marks that may follow them.
+MARKED, LATIN_END = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\\[-`{-~]*)"), "\u0250"
+#: Latin words that go to the tokenizer together.
+TOGETHER = 200
 RANK_BITS = 512
 #: Control characters that str.split takes for white space and Unicode doesn't.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS, WORDS = re.compile("[\x1c-\x1f]"), regex.compile(r"\S+")
 MAGIC = b"ids1"
 END = b"\n"
 
 
 class WordCodec:
-    """A tokenizer that ignores case and whose tokens never cross white space, with the ids of words seen before."""
+    """A tokenizer that ignores case and whose tokens never cross white space, with the ids of words seen before.
+
+    The tokenizer itself isn't changed: a special token written in a text gets its own id, as the library does it.
+    """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._start()
-
-    def _start(self) -> None:
-        self.tokenizer = Tokenizer.from_str(self.definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        suffix = parts["model"].get("end_of_word_suffix")
+        names = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(names.values()) + 1, bool)
+        self.ends_word[[k for name, k in names.items() if suffix and name.endswith(suffix)]] = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # The same model without the steps that leave lower-case Latin words as they are but for their bytes' letters.
+        parts |= {"normalizer": None, "added_tokens": [], "post_processor": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        self.model = Tokenizer.from_str(json.dumps(parts))
+        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        latin = map(chr, range(0x80, ord(LATIN_END)))
+        self.letters = {ord(c): letters.pre_tokenize_str(c)[0][0] for c in latin if c.isalpha()}
+        self._forget(0)
 
     def __getstate__(self) -> dict:
         return {"definition": self.definition}
 
     def __setstate__(self, state: dict) -> None:
-        self.definition = state["definition"]
-        self._start()
+        self.__init__(**state)
+
+    def _forget(self, kept: int) -> None:
+        """Remember only the first ``kept`` words, among which the frequent ones are."""
+        self.known: dict[str, bytes] = dict(islice(self.known.items(), kept)) if kept else {}
+        self.held = self._size(self.known)
 
     @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A Latin word in lower case and its punctuation mark, which the tokenizer always parts; else the word."""
-        stem, mark = (word[:-1], word[-1]) if word[-1] in MARKS else (word, "")
-        low = stem.lower()  # a few letters become a letter and an accent, which would join the mark
-        if stem.isalpha() and max(stem) < LATIN_END and low.isalpha():
-            return (low, mark) if mark else (low,)
-        return (word,)
+    def _size(words: dict[str, bytes]) -> int:
+        """Bytes of memory that remembered words take, at most four for a letter."""
+        return 200 * len(words) + 4 * sum(map(len, words)) + sum(map(len, words.values()))
+
+    def _learn(self, plain: list[str], others: list[str]) -> dict[str, bytes]:
+        """Ids of lower-case Latin words, which go to the model together as only their last tokens end a word, and others."""
+        found: dict[str, bytes] = {}
+        plain.sort(key=str.isascii)  # others are respelled
+        for at in range(0, len(plain), TOGETHER):
+            own = plain[at : at + TOGETHER]
+            text = " ".join(own)
+            text = text if text.isascii() else text.translate(self.letters)
+            ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            stops = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(stops) == len(own):
+                ids = ids.tobytes()
+                found.update((p, ids[a:b]) for p, a, b in zip(own, [0, *stops], stops, strict=False))
+        rest = others if len(found) == len(plain) else [*others, *(p for p in plain if p not in found)]
+        for part, made in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            found[part] = np.array(made.ids, np.uint32).tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text, without special tokens."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        words = [regex.findall(r"\S+", t) if SEPARATORS.search(t) else t.split() for t in texts]
-        parts = {w: self._parts(w) for w in set().union(*words).difference(self.known)}
-        new = list(set().union(*parts.values()).difference(self.known))
-        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, np.uint32).tobytes()
-        for word, own in parts.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, own))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
+        """Token ids of each text, as the tokenizer gives them for the whole text without adding special tokens."""
+        whole = {k: t for k, t in enumerate(texts) if any(map(t.__contains__, self.special))}
+        words = [[] if k in whole else WORDS.findall(t) if SEPARATORS.search(t) else t.split() for k, t in enumerate(texts)]
+        marked, plain, others = {}, set(), set()  # the tokenizer always parts a Latin word from the marks after it
+        for word in set().union(*words).difference(self.known):
+            if found := MARKED.fullmatch(word):
+                low, marks = found[1].lower(), found[2]
+                plain.add(low)
+                if marks:
+                    others.add(marks)
+                if low != word:
+                    marked[word] = low, marks
+            else:
+                others.add(word)
+        new = self._learn(*([p for p in parts if p not in self.known] for parts in (plain, others)))
+        self.known.update(new)
+        made = {w: self.known[low] + self.known[marks] if marks else self.known[low] for w, (low, marks) in marked.items()}
+        self.known.update(made)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
+        for k, text in whole.items():
+            ids[k] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        self.held += self._size(new) + self._size(made)
+        if self.held > REMEMBERED:
+            self._forget(len(self.known) * 3 // 4)
+        if self.held > REMEMBERED:  # very long words
+            self._forget(0)
+        return ids
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -181,45 +231,50 @@ def write_tokens(
     files.write.option("lineSep", END.decode()).option("maxRecordsPerFile", 1).text(path)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of the token files under ``path``: doc_id, start (tokens of all documents before it) and ids."""
-    fields = "part long, start long, doc_id long, ids array<long>"
+def _decoded(data: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some documents of a token file at a time: its partition, their places in it, doc_ids, stops and ids in a row."""
+    if not data.startswith(MAGIC) or not data.endswith(END):
+        raise ValueError("not a whole token file")
+    part, before, n = np.frombuffer(data, np.int64, 3, 8).tolist()
+    docs, lengths = np.frombuffer(data, np.int64, 2 * n, 32).reshape(2, n)
+    codes, stops = Codes(data, 32 + 16 * n), np.cumsum([0, *lengths.tolist()])
+    for at in range(0, n, 200):
+        end = min(n, at + 200)
+        yield part, before + stops[at:end], docs[at:end], stops[at : end + 1] - stops[at], codes.range(stops[at], stops[end])
+
+
+def _read(spark: SparkSession, path: str, made: Callable, fields: str) -> DataFrame:
+    """Columns part, start and doc_id of the documents under ``path``, and what ``made`` returns for their stops and ids."""
+    names = [field.split()[0] for field in fields.split(", ")]
 
     def run(batches):
         for batch in batches:
             for content in batch.column("content"):
-                data = content.as_py()
-                if not data.startswith(MAGIC) or not data.endswith(END):
-                    raise ValueError("not a whole token file")
-                part, before, n = np.frombuffer(data, np.int64, 3, 8).tolist()
-                docs, lengths = np.frombuffer(data, np.int64, 2 * n, 32).reshape(2, n)
-                codes, stops = Codes(data, 32 + 16 * n), np.cumsum([0, *lengths.tolist()])
-                for at in range(0, n, 200):
-                    end = min(n, at + 200)
-                    ids = pa.array(codes.range(stops[at], stops[end]).astype(np.int64))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([part] * (end - at)), pa.array(before + stops[at:end]), pa.array(docs[at:end]),
-                        pa.ListArray.from_arrays(pa.array(stops[at : end + 1] - stops[at], pa.int32()), ids),
-                    ], ["part", "start", "doc_id", "ids"])
+                for part, start, docs, stops, ids in _decoded(content.as_py()):
+                    columns = [pa.array([part] * len(docs)), pa.array(start), pa.array(docs), *made(stops, ids)]
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, fields)
 
 
-def checksums(read: DataFrame) -> DataFrame:
-    """Of each document from ``read_documents``: start over all files, number of tokens and CRC-32 of its ids.
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of the token files under ``path``: part, start (tokens of the part's documents before it), doc_id and ids."""
+    lists = lambda stops, ids: [pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids.astype(np.int64)))]
+    return _read(spark, path, lists, "part long, start long, doc_id long, ids array<long>")
+
+
+def checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Of each document under ``path``: start over all files, number of tokens and CRC-32 of its ids.
 
     The checksum covers the ids as little-endian unsigned 32-bit integers.
     """
 
-    def run(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            raw, stops = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            sums = [zlib.crc32(raw[a:b]) for a, b in zip(stops, stops[1:], strict=False)]
-            made = [*(batch.column(n) for n in ("part", "start", "doc_id")), pa.array(np.diff(stops), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*made, pa.array(sums, pa.int64())], ["part", "start", "doc_id", "n_tokens", "ids_crc32"])
+    def sums(stops: np.ndarray, ids: np.ndarray) -> list:
+        raw = ids.astype("<u4")
+        found = [zlib.crc32(raw[a:b]) for a, b in zip(stops, stops[1:], strict=False)]
+        return [pa.array(np.diff(stops), pa.int64()), pa.array(found, pa.int64())]
 
-    rows = stored(read.mapInArrow(run, "part long, start long, doc_id long, n_tokens long, ids_crc32 long"), "tokens")
+    rows = stored(_read(spark, path, sums, "part long, start long, doc_id long, n_tokens long, ids_crc32 long"), "tokens")
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # a row for each partition written
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rows = rows.join(totals.select("part", before.alias("before")), "part")

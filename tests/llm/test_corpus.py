@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quench.llm import (
     bpe, components, decontaminate, language, licenses, near_dup, quality, shards, token_counts, token_files, warc,
@@ -146,16 +147,32 @@ def test_token_codes_give_any_token():
     assert all((codes.range(a, b) == ids[a:b]).all() for a, b in [(0, 3000), (511, 513), (2999, 3000), (5, 5)])
 
 
-def test_token_files_hold_all_documents_in_order(spark, documents, texts):
+def test_words_are_encoded_as_in_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 20_000)  # some words are forgotten
+    rng, path = random.Random(8), bpe.vocabulary("word_bpe_49k.json")
+    parts = ["a", "The", "wörd", " ", " ", "\n", "'s", "'", "###", ",", "_", "5", "é", "e\u0301", "İ", "日本", "\x1c", "\xa0", "<|endoftext|>", "🙂", "ß"]
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        codec = token_files.WordCodec(file.read())
+    for _ in range(60):
+        texts = ["".join(rng.choices(parts, k=rng.choice([1, 3, 9, 40]))) for _ in range(60)]
+        for text, ids in zip(texts, codec.encode(texts), strict=True):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_token_files_hold_all_documents_in_order(spark, texts):
+    texts = [*texts, "a <|endoftext|> b", "<|startoftext|>", "Word### it's x.'s e\u0301 İ, DŽ. a_b __ (x) 12,5 ﬁ! \x1c y\x1dz", "ab% " * 9]
+    documents = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(3)
     path, vocabulary = shared_path(spark, "test-tokens"), bpe.vocabulary("word_bpe_49k.json")
     token_files.write_tokens(documents, path, vocabulary, end_id=1)
-    found = {r.doc_id: r for r in token_files.checksums(token_files.read_documents(spark, path)).collect()}
-    with open(vocabulary, encoding="utf-8") as file:
-        tokenizer = token_files.WordCodec(file.read()).tokenizer
+    found = {r.doc_id: r for r in token_files.checksums(spark, path).collect()}
+    read = {r.doc_id: r.ids for r in token_files.read_documents(spark, path).collect()}
+    tokenizer = Tokenizer.from_file(vocabulary)
     start = 0
     for k, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         assert tuple(found[k]) == (k, start, len(ids), zlib.crc32(ids))
+        assert read[k] == ids.tolist()
         start += len(ids)
 
 
@@ -256,4 +273,4 @@ def test_operators_take_empty_tables(spark, documents):
     assert decontaminate.find_passages(documents, none.select(F.col("doc_id").alias("item_id"), "text")).where("n_hit > 0").count() == 0
     path = shared_path(spark, "test-empty")
     token_files.write_tokens(none, path, bpe.vocabulary("word_bpe_49k.json"), end_id=1)
-    assert token_files.checksums(token_files.read_documents(spark, path)).count() == 0
+    assert token_files.checksums(spark, path).count() == 0
