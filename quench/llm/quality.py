@@ -87,26 +87,31 @@ def _with_distance(rows: DataFrame, limits: DataFrame, groups: list[str]) -> Dat
 
 
 def _limits(moments: DataFrame, groups: list[str]) -> DataFrame:
-    """Centre and inverse covariance of each group from its sums, drawn towards those of all groups."""
+    """Centre and inverse covariance of each group from its sums.
+
+    The covariance of a small group is drawn towards the typical one, which is taken
+    within groups, so that differences between them don't widen any limits.
+    """
     names = ["n", *FEATURES, *(f"p{i}{j}" for i, j in PAIRS)]
-    overall = np.array([x or 0.0 for x in moments.agg(*(F.sum(n) for n in names)).first()], float)
+    within = [F.sum(F.col(f"p{i}{j}") - F.col(f"f{i}") * F.col(f"f{j}") / F.col("n")) for i, j in PAIRS]
+    count, *scatter = (x or 0.0 for x in moments.agg(F.sum("n"), *within).first())
+
+    def square(values):
+        made = np.zeros((4, 4))
+        for (i, j), x in zip(PAIRS, values, strict=True):
+            made[i, j] = made[j, i] = x
+        return made
 
     def solve(frames):
-        def moments_of(row):
-            centre = row[1:5] / max(row[0], 1)
-            square = np.zeros((4, 4))
-            for (i, j), x in zip(PAIRS, row[5:], strict=True):
-                square[i, j] = square[j, i] = x / max(row[0], 1)
-            return centre, square - np.outer(centre, centre)
-
-        middle, typical = moments_of(overall)
+        typical = square(scatter) / max(count, 1)
         for frame in frames:
             found = []
             for row in frame[names].to_numpy(float):
-                centre, spread = moments_of(row)
+                centre = row[1:5] / row[0]
+                spread = square(row[5:]) / row[0] - np.outer(centre, centre)
                 part = row[0] / (row[0] + PRIOR_DOCUMENTS)
                 spread = CONSISTENCY * (part * spread + (1 - part) * typical) + np.diag(SPREAD**2)
-                found.append((part * centre + (1 - part) * middle, np.linalg.inv(spread).ravel()))
+                found.append((centre, np.linalg.inv(spread).ravel()))
             yield frame[groups].assign(centre=[x for x, _ in found], inverse=[x for _, x in found])
 
     vector = T.ArrayType(T.DoubleType())
@@ -118,11 +123,12 @@ def robust_limits(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Centre and inverse covariance of each group of ``rows`` by minimum covariance determinant.
 
     ``rows`` has the columns of ``groups`` and f0 to f3.  The first step takes the
-    documents closest to the medians of all.  Distances are ordered to within 5 percent.
+    documents closest to the medians of their group.  Distances are ordered to within 5 percent.
     """
-    medians = rows.agg(*(F.percentile_approx(f, 0.5) for f in FEATURES)).first()
-    start = sum(((F.col(f) - F.lit(m or 0.0)) / float(s)) ** 2 for f, m, s in zip(FEATURES, medians, SPREAD, strict=True))
-    measured = rows.withColumn("distance", start)
+    medians = F.array(*(F.percentile_approx(f, 0.5) for f in FEATURES))
+    even = F.array(*(F.lit(float(x)) for x in np.diag(SPREAD**-2).ravel()))
+    start = stored(rows.groupBy(*groups).agg(medians.alias("centre")).withColumn("inverse", even), "medians")
+    measured = _with_distance(rows, start, groups)
     by_group = F.sum("n").over(Window.partitionBy(*groups))
     before = F.sum("n").over(Window.partitionBy(*groups).orderBy("ring")) - F.col("n")
     products = {f"p{i}{j}": F.sum(F.col(f"f{i}") * F.col(f"f{j}")) for i, j in PAIRS}
