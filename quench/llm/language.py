@@ -98,16 +98,18 @@ class LanguageModel:
 
 
 def train(
-    documents: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", sample: int = 40_000
+    documents: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", sample: int = 10_000
 ) -> LanguageModel:
-    """A model of the languages in ``lang``, from about ``sample`` labelled documents at most.
+    """A model of the languages in ``lang``, from about ``sample`` labelled documents of each at most.
 
-    The sample is drawn by a hash of ``doc_id``; rows without text or language are left out.
+    The sample is drawn by a hash of ``doc_id``; a language with fewer documents gives all
+    of them.  Rows without text or language are left out.
     """
     rows = documents.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"), F.col(f"`{doc_id}`").alias("id"))
     rows = rows.where("lang is not null and text is not null")
-    share = min(1.0, sample / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("lang", "text")
+    share = rows.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))  # the model has a row for each too
+    drawn = F.xxhash64("id").cast("double") / 2.0**64 + 0.5 < F.col("share")
+    rows = rows.join(F.broadcast(share), "lang").where((F.col("share") >= 1) | drawn).select("lang", "text")
 
     def count(batches):
         total: dict[str, np.ndarray] = {}

@@ -188,6 +188,16 @@ def test_languages_and_mixed_text(spark):
     assert [s.lang for s in found[2].spans] == ["ab", "vz"]
 
 
+def test_rare_languages_are_learned_whole(spark):
+    rng = random.Random(2)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    rows = [(k, make("vwxyz" if k % 500 == 0 else "abcde"), "rare" if k % 500 == 0 else "usual") for k in range(2000)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20)
+    assert model.languages == ["rare", "usual"]
+    found = language.identify(spark.createDataFrame([(1, make("vwxyz")), (2, make("abcde"))], "doc_id long, text string"), model)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "rare", 2: "usual"}
+
+
 def test_languages_beyond_a_byte():
     counts = np.zeros((200, language.BUCKETS))
     _, _, bucket, _ = language._features(pa.array(["some words of the last one"]))
