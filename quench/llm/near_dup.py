@@ -33,10 +33,12 @@ BANDS, FUNCTIONS = 60, 4
 #: Orders of documents by which bands choose their centres.
 CENTRES = 6
 #: Values of a signature, and the standard deviations by which those of linked documents may agree less than expected:
-#: a link passes with a chance of all but 3 in 100,000.
-VALUES, DEVIATIONS = 2 * FUNCTIONS * BANDS, 4
+#: a link fails with a chance of a few in a billion.
+VALUES, DEVIATIONS = 2 * FUNCTIONS * BANDS, 6
 #: Bits kept of each value: two different shingles agree in all of them once in 16 times.
 BITS = 4
+#: Members of a bucket that are paired under one key; larger buckets are cut into blocks.
+BLOCK = 1024
 #: Odd factors that order the upper halves of the shingle hashes; 32 bits take half the time of 64.
 FACTORS = (w.mix(np.arange(1, FUNCTIONS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -87,6 +89,15 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return reduce(add, differ) <= VALUES * chance + DEVIATIONS * (VALUES * chance * (1 - chance)) ** 0.5
 
 
+def _pair_up(place: DataFrame, far: DataFrame) -> DataFrame:
+    """Rows of ``place`` and ``far`` (with b for a) of the same band, joined by blocks so that no task gets a whole large band."""
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = lambda member: F.pmod(F.xxhash64(member), "blocks").cast("int")
+    left = place.select("*", own("a").alias("i"), F.explode(every).alias("j")).drop("blocks")
+    right = far.select("*", F.explode(every).alias("i"), own("b").alias("j")).drop("blocks")
+    return left.join(right, ["band", "i", "j"])
+
+
 def _compare(pairs: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """``pairs`` (a, b) with the numbers of shingles that both texts have and that either has."""
     texts = documents.select("id", "text")
@@ -160,10 +171,12 @@ def near_duplicates(
     place = place.join(roots.withColumnRenamed("node", "a"), "a", "left").select(
         "band", "a", "n", F.coalesce("root", "a").alias("root"), F.coalesce("near", F.lit(1.0)).alias("near")
     )
-    apart = place.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    place = place.join(stored(apart.select("band"), "apart"), "band")
+    apart = place.groupBy("band").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    )
+    place = place.join(stored(apart.where("low < high").select("band", "blocks"), "apart"), "band")
     # A document is in at most BANDS buckets, so its signature is joined once and not for each of them.
-    place = place.groupBy("a", "n", "root").agg(F.collect_list(F.struct("band", "near")).alias("buckets"))
+    place = place.groupBy("a", "n", "root").agg(F.collect_list(F.struct("band", "near", "blocks")).alias("buckets"))
     place = place.join(prints.select(F.col("id").alias("a"), "sketch"), "a").select(
         "a", "n", "root", "sketch", F.col("buckets.band").alias("bands"), F.inline("buckets")
     )
@@ -173,7 +186,7 @@ def near_duplicates(
     )
     slack = 1 - percent / 100 + 1e-9
     rest = (
-        place.join(far, "band")
+        _pair_up(place, far)
         .where("root <> root_b and (near * 100 >= {0} or a < b)".format(percent))
         .where((F.abs(F.col("near") - F.col("near_b")) <= slack) & (F.col("near") < 1))
         .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
