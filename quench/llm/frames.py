@@ -41,6 +41,14 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``frame`` has no such column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows that hold about ``SLICE_BYTES`` of text, one row at least."""
     _, starts = flat(batch.column(column))
@@ -64,13 +72,14 @@ def add_columns(
     new = T.StructType.fromDDL(fields)
     old = [f for f in frame.schema if f.name not in new.names and (keep is None or f.name in keep)]
     names = [f.name for f in old]
+    source = free_name(frame, "_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                made = make(part.column("_text"))
+            for part in slices(batch, source):
+                made = make(part.column(source))
                 arrays = [part.column(k) for k in range(len(names))] + made
                 yield pa.RecordBatch.from_arrays(arrays, names + new.names)
 
-    rows = frame.select(*(frame[f"`{n}`"] for n in names), frame[f"`{column}`"].alias("_text"))
+    rows = frame.select(*(frame[f"`{n}`"] for n in names), frame[f"`{column}`"].alias(source))
     return rows.mapInArrow(run, T.StructType(old + list(new)))

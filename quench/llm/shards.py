@@ -2,9 +2,9 @@
 
 Documents are ordered by a hash of their text, then by doc_id, so that equal
 texts are neighbours.  Each round counts the exact bytes and rows between probes
-over all partitions, and places new probes inside the narrowest range known to
-hold each wanted boundary, until every boundary is within tolerance.  Only then
-do documents move, once, each to its final place.
+over all partitions, and places new probes among the keys that lie around each
+wanted boundary, until it is within tolerance or a single row or text is left
+there.  Only then do documents move, once, each to its final place.
 
 A shard is cut into parts, which tasks number on their own, as the counts tell
 how many rows lie before each part.
@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quench.llm.frames import stored
+from quench.llm.frames import free_name, stored
 
-#: Probes between two bounds of a range in each round.
-PROBES = 64
+#: Probes around each boundary in a round, and around all of them unless two for each are more.
+PROBES, ALL_PROBES = 64, 1 << 18
 KEY = np.dtype([("hash", np.int64), ("id", np.int64)])
-LOW, HIGH = (-(2**63), -(2**63)), (2**63 - 1, 2**63 - 1)
+LEAST = -(2**63)
+#: Keys as numbers: the distance between two hashes, and the end of all keys.
+TEXT, END = 1 << 64, 1 << 128
 
 
 def _number(key: tuple[int, int]) -> int:
@@ -42,57 +44,69 @@ def _places(hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarr
     return at
 
 
-def _histogram(keys: DataFrame, bounds: np.ndarray) -> np.ndarray:
-    """Bytes and rows of ``keys`` (hash, id, size) below each bound."""
+def _histogram(keys: DataFrame, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and rows of ``keys`` (hash, id, size) below each bound and in all, and the extent of the keys up to there.
+
+    The extent is the least and greatest hash and id between a bound and the one before it.
+    """
+    n = len(bounds) + 1
+    ends = np.iinfo(np.int64)
 
     def count(batches):
-        total = np.zeros((2, len(bounds) + 1), np.int64)
+        total = np.zeros((2, n), np.int64)
+        low, high = np.full((2, n), ends.max), np.full((2, n), ends.min)
         for batch in batches:
             hashes, ids, sizes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             place = _places(hashes, ids, bounds)
             np.add.at(total[0], place, sizes)
-            total[1] += np.bincount(place, minlength=len(bounds) + 1)
+            total[1] += np.bincount(place, minlength=n)
+            for k, values in enumerate((hashes, ids)):
+                np.minimum.at(low[k], place, values)
+                np.maximum.at(high[k], place, values)
         seen = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *total[:, seen])], ["place", "bytes", "rows"])
+        columns = (seen, *total[:, seen], *low[:, seen], *high[:, seen])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 
-    counts = keys.select("hash", "id", "size").mapInArrow(count, "place long, bytes long, rows long")
-    total = np.zeros((2, len(bounds) + 1), np.int64)
-    for place, size, rows in counts.groupBy("place").agg(F.sum("bytes"), F.sum("rows")).collect():
-        total[:, place] = size, rows
-    return np.cumsum(total, axis=1)[:, :-1]
+    names = ["place", "bytes", "rows", "low_hash", "low_id", "high_hash", "high_id"]
+    counts = keys.select("hash", "id", "size").mapInArrow(count, ", ".join(f"{x} long" for x in names))
+    total, extent = np.zeros((2, n), np.int64), np.zeros((n, 4), np.int64)
+    sums = [F.sum(x) for x in names[1:3]] + [F.min(x) for x in names[3:5]] + [F.max(x) for x in names[5:]]
+    for place, size, rows, *keys_there in counts.groupBy("place").agg(*sums).collect():  # a row for each bound at most
+        total[:, place], extent[place] = (size, rows), keys_there
+    return np.cumsum(total, axis=1), extent
 
 
 def _splitters(keys: DataFrame, targets: list[int], slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys below which the bytes in ``targets`` lie, within ``slack`` if rows allow, and the rows below each."""
-    # The nearest bounds known on either side of each target: (number, bytes, rows).
-    low = [(_number(LOW), 0, 0) for _ in targets]
-    high = [(_number(HIGH), None, None) for _ in targets]
-    done: list[tuple[int, int] | None] = [None] * len(targets)
-    while None in done:
-        probes = set()
-        for k, (a, b) in enumerate(zip(low, high, strict=True)):
-            if done[k] is None:
-                step = b[0] - a[0]
-                probes.update(a[0] + step * i // PROBES for i in range(1, PROBES + 1))
-        numbers = sorted(probes)
-        bounds = np.array([_key(x) for x in numbers], KEY)
-        size, rows = _histogram(keys, bounds)
-        for k, target in enumerate(targets):
-            if done[k] is not None:
-                continue
-            at = int(np.searchsorted(size, target, "right"))
-            for i in (at - 1, at):  # the last bound at or below the target and the first above it
-                if 0 <= i < len(numbers):
-                    found = (numbers[i], int(size[i]), int(rows[i]))
-                    if i < at and found[0] > low[k][0]:
-                        low[k] = found
-                    elif i >= at and found[0] < high[k][0]:
-                        high[k] = found
-            near = [x for x in (low[k], high[k]) if x[1] is not None]
-            best = min(near, key=lambda x: abs(x[1] - target))
-            if abs(best[1] - target) <= slack or high[k][0] - low[k][0] <= 1 or high[k][1] is None and at == len(numbers):
-                done[k] = (best[0], best[2])
-    return np.array([_key(x) for x, _ in done], KEY), np.array([rows for _, rows in done], np.int64)
+    """Keys below which the bytes in ``targets`` lie, within ``slack`` if rows allow, and the rows below each.
+
+    Bounds lie between texts, and among the copies of one text only where both of its ends are further
+    from the target than ``slack`` and a copy's size.
+    """
+    spans = dict.fromkeys(targets, (0, END, TEXT))  # where to look, and in which steps
+    done: dict[int, tuple[int, int]] = {}
+    while spans:
+        probes = max(2, min(PROBES, ALL_PROBES // len(spans)))
+        numbers = {
+            low + (high - low) // step * k // probes * step for low, high, step in spans.values() for k in range(probes + 1)
+        }
+        numbers = sorted(numbers - {END})
+        (size, rows), extent = _histogram(keys, np.array([_key(x) for x in numbers], KEY))
+        numbers.append(END - 1)
+        for target, (_, _, step) in list(spans.items()):
+            at = int(np.searchsorted(size, target, "right"))  # the first bound above the target
+            near = min(at - 1, at, key=lambda k: abs(size[k] - target))
+            off, count = abs(size[near] - target), rows[at] - rows[at - 1]
+            low_hash, low_id, high_hash, high_id = extent[at].tolist()
+            copies = low_hash == high_hash
+            whole = copies and (low_id == high_id or step == TEXT and off * count <= size[at] - size[at - 1])
+            if off <= slack or count == 1 or whole:
+                done[target] = numbers[near], int(rows[near])
+                del spans[target]
+            elif copies:
+                spans[target] = _number((low_hash, low_id)), _number((high_hash, high_id)) + 1, 1
+            else:
+                spans[target] = _number((low_hash, LEAST)), _number((high_hash, LEAST)) + TEXT, TEXT
+    return np.array([_key(done[t][0]) for t in targets], KEY), np.array([done[t][1] for t in targets], np.int64)
 
 
 def shard_by_bytes(
@@ -102,24 +116,28 @@ def shard_by_bytes(
     text: str = "text",
     overhead: int = 16,
     tolerance: float = 0.002,
-    part_bytes: int = 64 << 20,
+    part_bytes: int = 256 << 20,
 ) -> DataFrame:
     """``documents`` dealt into ``shards`` of nearly equal bytes, with size, shard and slot.
 
     A document's size is that of its text in UTF-8, null being empty, plus
     ``overhead``.  Boundaries lie within ``tolerance`` of a shard's share of the
-    bytes, or at the nearest row.  Rows of a shard have the slots from 0 up to
+    bytes, or at the nearest text.  Rows of a shard have the slots from 0 up to
     its number of rows, in the order of the shard's texts' hashes.  Equal texts
-    are neighbours; a boundary may part them.  ``doc_id`` is an integer, unique and
-    not null.  Columns named size, shard or slot are replaced.
+    share a shard, unless a boundary falls among so many copies that keeping them
+    together would move it by more than the tolerance and a copy's size.  ``doc_id``
+    is an integer; null counts as 0, and rows with equal id and text stay together.
+    Columns named size, shard or slot are replaced.
     """
     rest = [c for c in documents.columns if c not in ("size", "shard", "slot")]
+    hashed, number, at = (free_name(documents, x) for x in ("_hash", "_id", "_at"))
     sized = documents.select(
         *(f"`{c}`" for c in rest),
-        F.xxhash64(F.coalesce(f"`{text}`", F.lit(""))).alias("_hash"),
+        F.xxhash64(F.coalesce(f"`{text}`", F.lit(""))).alias(hashed),
+        F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(0)).alias(number),
         (F.coalesce(F.octet_length(f"`{text}`"), F.lit(0)).cast("long") + overhead).alias("size"),
     )
-    keys = stored(sized.select(F.col("_hash").alias("hash"), F.col(f"`{doc_id}`").cast("long").alias("id"), "size"), "keys")
+    keys = stored(sized.select(F.col(hashed).alias("hash"), F.col(number).alias("id"), "size"), "keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     parts = -(-total // (shards * part_bytes)) or 1
     targets = [total * k // (shards * parts) for k in range(1, shards * parts)]
@@ -130,14 +148,14 @@ def shard_by_bytes(
     def place(hashes, ids):
         import pandas as pd
 
-        at = _places(hashes.to_numpy(), ids.to_numpy(), bounds)
-        return pd.DataFrame({"part": at, "before": before[at]})
+        part = _places(hashes.to_numpy(), ids.to_numpy(), bounds)
+        return pd.DataFrame({"part": part, "before": before[part]})
 
-    placed = sized.withColumn("_at", F.pandas_udf(place, "part long, before long")("_hash", F.col(f"`{doc_id}`").cast("long")))
-    order = Window.partitionBy("_at.part").orderBy("_hash", f"`{doc_id}`")
+    placed = sized.withColumn(at, F.pandas_udf(place, "part long, before long")(hashed, number))
+    order = Window.partitionBy(f"{at}.part").orderBy(hashed, number)
     return placed.select(
         *(f"`{c}`" for c in rest),
         "size",
-        F.floor(F.col("_at.part") / parts).cast("int").alias("shard"),
-        (F.col("_at.before") + F.row_number().over(order) - 1).alias("slot"),
+        F.floor(F.col(f"{at}.part") / parts).cast("int").alias("shard"),
+        (F.col(f"{at}.before") + F.row_number().over(order) - 1).alias("slot"),
     )
