@@ -23,6 +23,8 @@ from quench.llm.frames import add_columns
 
 #: Bytes of benchmark text that one block holds, unless a single item is longer.
 BLOCK_BYTES = 16 << 20
+#: Places that windows may have, held against the text at once.
+TRIED = 1 << 20
 
 
 class Block:
@@ -32,9 +34,10 @@ class Block:
         self.items = items
         found = w.find(pa.array(texts, pa.string()), w.PLAIN_WORDS, lower=True)
         self.words = found.hashes
-        _, owner, self.first = w.windows(found, size)
-        self.item = owner
-        self.length = np.minimum(np.diff(found.stops)[owner], size)
+        hashes, owner, first = w.windows(found, size)
+        once = ~w.same(w.within(hashes, owner))[1]  # an item may repeat a passage
+        self.item, self.first = owner[once], first[once]
+        self.length = np.minimum(np.diff(found.stops)[self.item], size)
         self.vocabulary = np.unique(self.words)
         self.counts = np.zeros(len(self.vocabulary), np.int64)
 
@@ -61,9 +64,16 @@ class Block:
         self.by_token = np.argsort(token, kind="stable")
         self.bounds = np.searchsorted(token[self.by_token], np.arange(len(self.vocabulary) + 1))
 
-    def search(self, found: w.Words) -> tuple[np.ndarray, np.ndarray]:
-        """First word in ``found`` and number of every occurrence of a window."""
+    def search(self, found: w.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """First word in ``found`` and number of every occurrence of a window, in runs of bounded size."""
         places, token = self.occurrences(found.hashes)
+        run = np.cumsum(self.bounds[token + 1] - self.bounds[token]) // TRIED
+        edges = [*np.flatnonzero(np.diff(run, prepend=-1)), len(run)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            yield self._match(found, places[a:b], token[a:b])
+
+    def _match(self, found: w.Words, places: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Occurrences of the windows whose rarest words stand at ``places``."""
         n = self.bounds[token + 1] - self.bounds[token]
         starts = np.repeat(places, n)
         window = self.by_token[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(self.bounds[token], n)]
@@ -139,13 +149,13 @@ def find_passages(
         n = len(found.hashes)
         hit = np.zeros(n, bool)
         items: list[set[str]] = [set() for _ in texts]
-        for block in blocks:
-            starts, window = block.value.search(found)
-            hit |= w.covered(starts, starts + block.value.length[window], n)
-            owner = np.searchsorted(found.stops, starts, "right") - 1
-            pairs = np.unique(np.stack([owner, block.value.item[window]]), axis=1)
-            for doc, item in pairs.T.tolist():
-                items[doc].add(block.value.items[item])
+        for block in (b.value for b in blocks):
+            for starts, window in block.search(found):
+                hit |= w.covered(starts, starts + block.length[window], n)
+                owner = np.searchsorted(found.stops, starts, "right") - 1
+                pairs = np.unique(np.stack([owner, block.item[window]]), axis=1)
+                for doc, item in pairs.T.tolist():
+                    items[doc].add(block.items[item])
         # Runs of hit words, cut where a text ends.
         edge = np.zeros(n + 1, bool)
         edge[found.stops] = True
