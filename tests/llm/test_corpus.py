@@ -57,7 +57,10 @@ def test_byte_bpe_equals_library_and_round_trips(documents, texts):
         assert row.decoded == row.first == text.encode()
 
 
-def test_near_duplicates_equal_all_pairs(documents, texts):
+@pytest.mark.parametrize("block", [1024, 3])
+def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, block):
+    monkeypatch.setattr(near_dup, "BLOCK", block)
+
     def shingles(text, size=4):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[k : k + size]) for k in range(max(len(words) - size + 1, min(len(words), 1)))}
@@ -96,6 +99,32 @@ def test_passages_of_long_and_short_items(spark, monkeypatch):
     }
 
 
+def test_passages_equal_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "TRIED", 50)  # many runs
+    rng, split = random.Random(8), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    make = lambda n, kinds: " ".join(rng.choices("abcdé"[:kinds], k=n))
+    items = [make(rng.choice([1, 4, 9, 10, 14, 60]), rng.randint(1, 5)) for _ in range(25)] + ["a " * 300, "", "b c d " * 20]
+    rows = [make(rng.choice([0, 3, 12, 80]), rng.randint(1, 5)) for _ in range(60)] + ["a " * 2000, "x" + " b c d" * 50]
+    passages = []
+    for k, item in enumerate(items):
+        words = split.findall(item)
+        passages += [(str(k), words[at : at + 10]) for at in range(max(len(words) - 9, min(1, len(words))))]
+    expected = {}
+    for k, row in enumerate(rows):
+        words, hit, named = split.findall(row), set(), set()
+        for item, passage in {(i, tuple(p)) for i, p in passages}:
+            for at in range(len(words) - len(passage) + 1):
+                if tuple(words[at : at + len(passage)]) == passage:
+                    hit.update(range(at, at + len(passage)))
+                    named.add(item)
+        expected[k] = len(words), len(hit), sorted(named)
+    found = decontaminate.find_passages(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == expected
+
+
 def test_archives_round_trip_and_salvage(spark):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", "x" * 70000)]
     path = shared_path(spark, "test-archives")
@@ -244,6 +273,30 @@ def test_shards_are_even_and_gapless(documents, texts, part_bytes):
         assert slots == list(range(len(slots)))
 
 
+def test_shards_keep_equal_texts_together_in_few_passes(spark, monkeypatch):
+    """Pairs of copies share a shard; a text that is a third of all rows is spread, and a null id is a row too."""
+    passes, count = [], shards._histogram
+    monkeypatch.setattr(shards, "_histogram", lambda *x: passes.append(x) or count(*x))
+    rows = [(k, f"text {k // 2}") for k in range(6000)] + [(k, "everywhere") for k in range(6000, 9000)] + [(None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"_hash": F.lit(1), "_at": F.lit(2), "_ID": F.lit(3)})
+    found = shards.shard_by_bytes(frame, 10).collect()
+    assert len(found) == len(rows) and len(passes) <= 8
+    size = [sum(r["size"] for r in found if r.shard == k) for k in range(10)]
+    assert max(size) - min(size) <= 0.01 * sum(size) / 10 + 4 * max(r["size"] for r in found)
+    places = {}
+    for r in found:
+        places.setdefault(r.text, set()).add(r.shard)
+    assert all(len(at) == 1 for text, at in places.items() if text != "everywhere") and len(places["everywhere"]) > 2
+    same = spark.createDataFrame([(1, "a")] * 50, "doc_id long, text string")  # repeated rows can't be told apart
+    assert shards.shard_by_bytes(same, 4).select("shard").distinct().count() == 1
+
+
+def test_columns_with_working_names_are_kept(spark):
+    frame = spark.createDataFrame([(1, "one two", "mine")], "doc_id long, text string, _text string")
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert [(r.n_words, r._text) for r in decontaminate.find_passages(frame, none).select("n_words", "_text").collect()] == [(2, "mine")]
+
+
 def test_quality_rejects_outliers_only(spark):
     rng = random.Random(4)
     text = lambda mark: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) + mark for _ in range(120))
