@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from quench import jobs
+from quench import jobs, schemas
 from quench.operators.batches import BatchTable
 from quench.operators.stored import KeyedTable
 from quench.plans import mart, quality
@@ -88,6 +88,24 @@ def test_batch_table_applies_each_batch_once_and_resumes(spark):
     assert resumed.committed() == {"2004-01", "2004-02"}
 
 
+def test_monthly_loader_reads_only_the_files_of_its_month(spark):
+    out = scratch()
+    days = [dt.datetime(2004, 1 + i % 2, 5) for i in range(6)]
+    tables = {
+        "billing": [(i, "North", 1, day, 1, 1) for i, day in enumerate(days)] + [(0, "North", 1, days[1], 1, 1)],
+        "billing_detail": [(i, 1, 10 + i) for i in range(7)],
+        "products": [("1", "Cola", "2 Liter")],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{out}/{name}.parquet")
+    loader = mart.MonthlyFactLoader(Sources(spark, out), BatchTable(spark, f"{out}/fact"))
+    january, february, march = (loader.batch(month) for month in ("2004-01", "2004-02", "2004-03"))
+    assert sorted(r.quantity for r in january.collect()) == [10, 12, 14]
+    assert sorted(r.quantity for r in february.collect()) == [10, 11, 13, 15]
+    assert march.count() == 0
+    assert all("/products.parquet/" in f for f in set(january.inputFiles()) & set(february.inputFiles()))
+
+
 def test_quarantine_matches_reference_and_splits_all_lines(spark, folder):
     out = scratch()
     quarantined = mart.validate_and_quarantine(Sources(spark, folder), out)
