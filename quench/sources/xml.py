@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from quench.functions.text import empty_to_null
 
+#: Rows in a written file; one task reads a whole file.
+FILE_ROWS = 200_000
+
 
 def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str) -> DataFrame:
     """Read records tagged ``row_tag`` with a declared schema (no inference pass).
@@ -34,6 +37,7 @@ def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str)
     )
 
 
-def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) -> None:
-    """Write ``df`` as XML files, one ``row_tag`` element per row under ``root_tag``."""
-    df.write.mode("overwrite").format("xml").option("rootTag", root_tag).option("rowTag", row_tag).save(path)
+def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as XML files of at most ``file_rows`` rows, one ``row_tag`` element per row under ``root_tag``."""
+    writer = df.write.mode("overwrite").format("xml").option("maxRecordsPerFile", file_rows)
+    writer.option("rootTag", root_tag).option("rowTag", row_tag).save(path)

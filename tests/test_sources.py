@@ -35,6 +35,14 @@ def test_xml_declared_schema_and_empty_elements(spark):
     assert xml.read_xml(spark, path, schemas.CUSTOMERS_RETAIL, "client").count() == 0
 
 
+def test_xml_is_written_in_files_of_bounded_size(spark):
+    path = os.path.join(scratch(), "customers")
+    xml.write_xml(spark.range(10).coalesce(1), path, "customers", "customer", file_rows=3)
+    assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 4
+    read = xml.read_xml(spark, path, spark.range(1).schema, "customer")
+    assert sorted(r.id for r in read.collect()) == list(range(10))
+
+
 def test_delimited_keeps_padding_and_words(spark):
     path = os.path.join(scratch(), "products.txt")
     with open(path, "w", encoding="utf-8") as f:
