@@ -73,3 +73,9 @@ def test_revenue_never_materialises_the_price_fanout(spark, folder):
 def test_top_k_limits_each_region_before_the_shuffle(spark, folder):
     text = plan_text(jobs.top_products_by_region(spark, folder))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_empty_invoices_are_grouped_after_the_join(spark, folder):
+    text = plan_text(jobs.empty_invoices(spark, folder))
+    assert "HashAggregate" in text
+    assert "HashAggregate" not in text.split("SortMergeJoin", 1)[1]
