@@ -269,7 +269,9 @@ def basket_size_by_month(
     under both types.  Lines are summed per invoice and product first, so no
     invoice is gathered whole.
     """
-    products = billing_detail.groupBy("BILLING_ID", "PRODUCT_ID").agg(F.sum("QUANTITY").alias("units"))
+    # An invoice seldom repeats a product, so summing before the shuffle would only fill the memory of the scans.
+    lines = billing_detail.repartition("BILLING_ID", "PRODUCT_ID")
+    products = lines.groupBy("BILLING_ID", "PRODUCT_ID").agg(F.sum("QUANTITY").alias("units"))
     baskets = products.groupBy("BILLING_ID").agg(
         F.count("PRODUCT_ID").alias("products"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")
     )

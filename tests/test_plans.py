@@ -79,3 +79,9 @@ def test_empty_invoices_are_grouped_after_the_join(spark, folder):
     text = plan_text(jobs.empty_invoices(spark, folder))
     assert "HashAggregate" in text
     assert "HashAggregate" not in text.split("SortMergeJoin", 1)[1]
+
+
+def test_basket_lines_are_shuffled_before_they_are_summed(spark, folder):
+    text = plan_text(jobs.basket_size_by_month(spark, folder))
+    scan = text.split("billing_detail.parquet", 1)[0]
+    assert "HashAggregate" not in scan.rsplit("Exchange", 1)[1]
