@@ -76,7 +76,12 @@ def test_top_k_limits_each_region_before_the_shuffle(spark, folder):
 
 
 def test_empty_invoices_are_grouped_after_the_join(spark, folder):
-    text = plan_text(jobs.empty_invoices(spark, folder))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plan as for tables too large to broadcast
+    try:
+        text = plan_text(jobs.empty_invoices(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "HashAggregate" in text
     assert "HashAggregate" not in text.split("SortMergeJoin", 1)[1]
 
