@@ -56,6 +56,15 @@ def test_partitioned_fact_overwrite_is_idempotent(spark, folder):
     assert again.where(F.col("year_month").isNull()).count() == fact.where(F.col("date").isNull()).count()
 
 
+def test_daily_fact_meets_the_catalog_after_the_shuffle_by_month(spark, folder, monkeypatch):
+    history, products = jobs.sales_history_extract(spark, folder), jobs.product_dimension(spark, folder)
+    written = mart.write_daily_fact(history, products, f"{scratch()}/fact")
+    assert same(written.drop("year_month"), jobs.daily_sales_fact(spark, folder))
+    monkeypatch.setattr(mart, "_write_months", lambda rows, *_: rows)
+    plan = mart.write_daily_fact(history, products, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("RebalancePartitions") < plan.index("Join LeftOuter")
+
+
 def test_customer_merge_updates_inserts_and_keeps(spark):
     cols = "customer_id bigint, customer_type string, full_name string"
     stored = spark.createDataFrame([(1, "Retail", "OLD"), (1, "Retail", "OLD"), (9, "Retail", "KEEP")], cols)
