@@ -49,7 +49,9 @@ def publish_reports(sources: Sources, staff: DataFrame, path: str) -> DataFrame:
     write("region_dimension", dimensions.region_dimension(sources.regions))
     write("calendar_dimension", dimensions.calendar_dimension(spark))
 
-    history = write("sales_history", facts.sales_history_extract(sources.billing, sources.billing_detail))
+    # No report looks at the time of day, which takes more room than the rest of a header.
+    billing = sources.billing.withColumn("DATE", F.col("DATE").cast("date"))
+    history = write("sales_history", facts.sales_history_extract(billing, sources.billing_detail))
     enriched, prices = facts.sales_enriched(history, products), sources.prices
     month = year_month(F.col("date")).alias("year_month")
     tables = {

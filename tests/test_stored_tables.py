@@ -81,6 +81,8 @@ def test_readers_see_whole_runs_only(spark, sf0001, monkeypatch):
     assert len(seen) == 11 and len({folder.rsplit("/", 1)[0] for folder in seen.values()}) == 1
     calendar = publish.published(spark, path)["calendar_dimension"]
     assert calendar.count() == 3653
+    run = seen["calendar_dimension"].rsplit("/", 1)[0]
+    assert dict(spark.read.parquet(f"{run}/sales_history").dtypes)["date"] == "date"
 
     def fails(*_):
         raise RuntimeError("stopped on purpose")
