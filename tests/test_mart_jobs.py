@@ -65,6 +65,14 @@ def test_daily_fact_meets_the_catalog_after_the_shuffle_by_month(spark, folder,
     assert plan.index("Join Inner") < plan.index("RebalancePartitions") < plan.index("Join LeftOuter")
 
 
+def test_corrected_fact_gets_amounts_after_the_shuffle_by_month(spark, folder, monkeypatch):
+    monkeypatch.setattr(mart, "_write_months", lambda rows, *_: rows)
+    plan = mart.build_corrected_fact(Sources(spark, folder), "")._jdf.queryExecution().optimizedPlan().toString()
+    before, after = plan.split("RebalancePartitions", 1)
+    assert "AS revenue" in before and "AS revenue" not in after
+    assert "AS liters_sold" in before and "AS liters_sold" not in after
+
+
 def test_customer_merge_updates_inserts_and_keeps(spark):
     cols = "customer_id bigint, customer_type string, full_name string"
     stored = spark.createDataFrame([(1, "Retail", "OLD"), (1, "Retail", "OLD"), (9, "Retail", "KEEP")], cols)
