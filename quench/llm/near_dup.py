@@ -10,7 +10,11 @@ Bands choose among several centres, so that in a large group of near copies
 nearly every member meets one that it is linked with.  Members that this leaves
 in different components are compared with each other only where a link is possible
 by the distances to their centre, as Jaccard distances obey the triangle
-inequality, and by their signatures, of which a few bits a value are kept.
+inequality, by their signatures, of which a few bits a value are kept, and by
+their parity maps.  A parity map has a bit for each place that shingles are hashed
+to, set if their number there is odd.  Where two maps differ, a shingle is in one
+of the texts only, so they never part linked texts, and in texts of up to some
+thousand words they count nearly all such shingles.
 """
 
 from __future__ import annotations
@@ -37,19 +41,24 @@ CENTRES = 6
 VALUES, DEVIATIONS = 2 * FUNCTIONS * BANDS, 6
 #: Bits kept of each value: two different shingles agree in all of them once in 16 times.
 BITS = 4
+#: Places of a parity map.
+PLACES = 2048
 #: Members of a bucket that are paired under one key; larger buckets are cut into blocks.
 BLOCK = 1024
+#: Columns of a text's fingerprint.
+FINGERPRINTS = "n long, x long, y long, bands array<long>, sketch array<long>, parity array<long>"
 #: Odd factors that order the upper halves of the shingle hashes; 32 bits take half the time of 64.
 FACTORS = (w.mix(np.arange(1, FUNCTIONS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def _fingerprints(size: int):
-    """Set size, set identity, band keys and signature bits of each text."""
+    """Set size, set identity, band keys, signature bits and parity map of each text."""
 
     def run(texts: pa.Array) -> list:
         hashes, owner, _ = w.windows(w.find(texts, w.TEXT_WORDS, lower=True), size)
         once = ~w.same(w.within(hashes, owner))[1]
-        hashes, counts = hashes[once], np.bincount(owner[once], minlength=len(texts))
+        hashes, owner = hashes[once], owner[once]
+        counts = np.bincount(owner, minlength=len(texts))
         full = np.flatnonzero(counts)
         starts = (np.cumsum(counts) - counts)[full]
         identity = np.zeros((len(texts), 2), np.uint64)
@@ -70,16 +79,20 @@ def _fingerprints(size: int):
             keys = w.mix(keys + np.arange(BANDS, dtype=np.uint64))
         stops = np.concatenate([[0], np.cumsum((counts > 0) * BANDS)])
         bands = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-        sketch = np.packbits(bits, axis=2).reshape(len(texts), -1).view(np.int64)
-        sketches = pa.ListArray.from_arrays(
-            pa.array(np.arange(len(texts) + 1) * sketch.shape[1], pa.int32()), pa.array(sketch.ravel())
-        )
+        odd = np.zeros(len(texts) * PLACES, np.uint8)
+        np.add.at(odd, owner * PLACES + (hashes % np.uint64(PLACES)).astype(np.int64), 1)
         identities = (pa.array(identity[:, i].copy().view(np.int64)) for i in (0, 1))
-        return [pa.array(counts, pa.int64()), *identities, bands, sketches]
+        return [pa.array(counts, pa.int64()), *identities, bands, _packed(bits), _packed(odd.reshape(len(texts), -1) & 1)]
 
     return run
 
 
+def _packed(bits: np.ndarray) -> pa.Array:
+    """The bits of each text as a list of 64-bit integers."""
+    longs = np.packbits(bits, axis=-1).reshape(len(bits), -1).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1) * longs.shape[1], pa.int32()), pa.array(longs.ravel()))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether the signature bits in columns ``a`` and ``b`` leave a similarity of ``percent`` possible."""
     longs = -(-VALUES // 64)
@@ -89,6 +102,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return reduce(add, differ) <= VALUES * chance + DEVIATIONS * (VALUES * chance * (1 - chance)) ** 0.5
 
 
+def _may_share(a: str, b: str, sizes: Column, percent: int) -> Column:
+    """Whether the parity maps ``a`` and ``b`` of texts with ``sizes`` shingles in all leave a similarity of ``percent`` possible."""
+    apart = reduce(add, (F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(PLACES // 64)))
+    return apart * (100 + percent) <= sizes * (100 - percent)
+
+
 def _pair_up(place: DataFrame, far: DataFrame) -> DataFrame:
     """Rows of ``place`` and ``far`` (with b for a) of the same band, joined by blocks so that no task gets a whole large band."""
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -141,7 +160,7 @@ def near_duplicates(
     """
     ids = documents.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     ids = ids.where("id is not null")
-    prints = add_columns(ids, "text", "n long, x long, y long, bands array<long>, sketch array<long>", _fingerprints(size), ["id"])
+    prints = add_columns(ids, "text", FINGERPRINTS, _fingerprints(size), ["id"])
     prints = stored(prints, "fingerprints")
     classes = prints.where("n > 0").groupBy("x", "y").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     classes = stored(classes, "classes")
@@ -177,12 +196,12 @@ def near_duplicates(
     place = place.join(stored(apart.where("low < high").select("band", "blocks"), "apart"), "band")
     # A document is in at most BANDS buckets, so its signature is joined once and not for each of them.
     place = place.groupBy("a", "n", "root").agg(F.collect_list(F.struct("band", "near", "blocks")).alias("buckets"))
-    place = place.join(prints.select(F.col("id").alias("a"), "sketch"), "a").select(
-        "a", "n", "root", "sketch", F.col("buckets.band").alias("bands"), F.inline("buckets")
+    place = place.join(prints.select(F.col("id").alias("a"), "sketch", "parity"), "a").select(
+        "a", "n", "root", "sketch", "parity", F.col("buckets.band").alias("bands"), F.inline("buckets")
     )
     place = stored(place, "open")
     far = place.where(F.col("near") * 100 < percent).withColumnsRenamed(
-        {"a": "b", "n": "n_b", "root": "root_b", "near": "near_b", "sketch": "sketch_b", "bands": "bands_b"}
+        {c: f"{c}_b" for c in ("n", "root", "near", "sketch", "parity", "bands")} | {"a": "b"}
     )
     slack = 1 - percent / 100 + 1e-9
     rest = (
@@ -190,6 +209,7 @@ def near_duplicates(
         .where("root <> root_b and (near * 100 >= {0} or a < b)".format(percent))
         .where((F.abs(F.col("near") - F.col("near_b")) <= slack) & (F.col("near") < 1))
         .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
+        .where(_may_share("parity", "parity_b", F.col("n") + F.col("n_b"), percent))
         .where(_may_link("sketch", "sketch_b", percent))
         # Each test above holds for linked texts in any bucket, so the first one that a pair shares decides for all.
         .where(F.array_min(F.array_intersect("bands", "bands_b")) == F.col("band"))

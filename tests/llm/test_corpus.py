@@ -78,6 +78,34 @@ def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, block):
     }
 
 
+def test_near_copies_that_are_not_linked_are_seldom_compared_in_full(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    words = [f"w{k}" for k in range(130)]  # a made-up text, and copies of it with some words changed
+    rows = []
+    for i in range(300):
+        copy = list(words)
+        for k in rng.choice(130, 1 + i % 5, replace=False):
+            copy[k] = f"changed{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    compared, compare = [], near_dup._compare
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(near_dup, "_compare", counted)
+    found = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4).collect()
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(127)} for _, t in rows]
+    root = list(range(300))
+    for b in range(300):
+        for a in range(b):
+            if len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * 80 and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+    assert compared[1] < 300
+
+
 def test_components_of_chain_and_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = components.components(spark.createDataFrame(links, "a long, b long"))
