@@ -39,16 +39,22 @@ def employee_revenue_regression(per_employee: DataFrame) -> DataFrame:
 
 
 def customer_drink_mix(sales_ages: DataFrame) -> DataFrame:
-    """Purchases per customer record and drink type, with the age band of the latest one.
+    """Purchases per customer record and drink type, with the time of the latest one in each age band.
 
     One row per record and drink type, so the result grows with what customers
     buy and not with the number of types.  Lines of unknown type or age are left out.
+    The times are separate columns, as Spark would sort all lines to find the latest
+    pair of time and band.  Lines meet by customer before they are counted: few lines
+    of one record lie together by invoice, so counts there would only take memory
+    beside the joins.
     """
     known = with_age_band(sales_ages).where(
         F.col("detail").isNotNull() & (F.col("age_band") != F.lit(UNKNOWN_BAND))
     )
-    return known.groupBy("customer_id", "customer_type", "detail").agg(
-        F.count(F.lit(1)).alias("purchases"), F.max(F.struct("date", "age_band")).alias("latest")
+    known = known.select("customer_id", "customer_type", "detail", "date", "age_band")
+    return known.repartition("customer_id", "customer_type").groupBy("customer_id", "customer_type", "detail").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        *(F.max(F.when(F.col("age_band") == b, F.col("date"))).alias(f"latest_{i}") for i, (_, _, b) in enumerate(AGE_BANDS)),
     )
 
 
@@ -71,12 +77,13 @@ def age_group_from_drink_mix(sales_ages: DataFrame, test_fraction: float = 0.2,
     path = new_work_folder(sales_ages.sparkSession, "drink-mix")
     customer_drink_mix(sales_ages).write.parquet(path)  # training and scoring read the sales join's result
     mix = sales_ages.sparkSession.read.parquet(path)
+    labels = [label for _, _, label in AGE_BANDS]
+    times = [F.struct(F.col(f"latest_{i}").alias("at"), F.lit(b).alias("band")) for i, b in enumerate(labels)]
     customers = mix.groupBy(*record).agg(
-        F.max("latest")["age_band"].alias("age_band"), F.sum("purchases").alias("total")
-    )
+        F.sum("purchases").alias("total"), *(F.max(f"latest_{i}").alias(f"latest_{i}") for i in range(len(labels)))
+    ).select(*record, F.array_max(F.array(*times))["band"].alias("age_band"), "total")
     held_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1000)) < test_fraction * 1000
     train = customers.where(~held_out)
-    labels = [label for _, _, label in AGE_BANDS]
 
     seen = mix.join(train.select(*record, "age_band"), record)
     of_band = [F.sum(F.when(F.col("age_band") == b, F.col("purchases"))) for b in labels]

@@ -140,3 +140,12 @@ def test_age_band_model_learns_what_drinks_reveal(spark):
     summary = analytics.held_out_accuracy(predictions).first()
     assert summary.baseline_accuracy < 0.95
     assert summary.accuracy == 1.0
+
+
+def test_drink_mix_is_counted_without_sorting_the_lines(spark):
+    lines = spark.range(10).selectExpr(
+        "id customer_id", "'retail' customer_type", "'tea' detail", "timestamp_ntz'2010-06-01 00:00:00' date",
+        "date'1990-01-01' birth_date", "20 age",
+    )
+    plan = analytics.customer_drink_mix(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
